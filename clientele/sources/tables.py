@@ -37,3 +37,8 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
+
+
+def table_files(root: str, name: str) -> str:
+    """A glob of the file(s) of table ``name`` under ``root``, usable as a stream source."""
+    return os.path.join(root, f"{name}.parquet*")

@@ -1,0 +1,73 @@
+"""A keyed result table kept as one snapshot per applied batch.
+
+Without a table format that offers MERGE, an upsert is written as a new snapshot:
+the previous snapshot is read back, the batch's keys are replaced, and the result is
+written to its own folder ``v=<batch>``.  Only after that write has committed is the
+batch id appended to the commit log ``_commits``.  So:
+
+* readers always see a complete snapshot (the latest committed one);
+* a batch replayed after a stop (Structured Streaming replays the batch whose commit
+  it had not recorded) finds its id in the log and is skipped, or, if it stopped
+  before the log entry, rewrites the same folder from the same inputs;
+* each snapshot is a written table, so no job's lineage grows from batch to batch.
+
+A snapshot may hold several named parts (for example running counts and emitted
+results) that are committed together.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_LOG_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("clock", T.TimestampNTZType()),
+])
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, parts: dict[str, T.StructType]):
+        self.spark = spark
+        self.root = root
+        self.parts = parts
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(os.path.join(self.root, "_commits"))
+        except AnalysisException:
+            return None
+
+    def head(self) -> tuple[int | None, _dt.datetime | None]:
+        """(latest committed version, its clock), or (None, None) before any commit."""
+        log = self._log()
+        if log is None:
+            return None, None
+        row = log.agg(F.max_by("clock", "version").alias("clock"), F.max("version").alias("version")).first()
+        return row["version"], row["clock"]
+
+    def read(self, part: str, version: int | None = -1) -> DataFrame:
+        """A part of snapshot ``version`` (-1: the latest; None: none yet, so empty)."""
+        if version == -1:
+            version = self.head()[0]
+        schema = self.parts[part]
+        if version is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self._part_path(version, part))
+
+    def _part_path(self, version: int, part: str) -> str:
+        return os.path.join(self.root, f"v={version:012d}", part)
+
+    def commit(self, version: int, parts: dict[str, DataFrame], clock: _dt.datetime | None = None) -> None:
+        """Write every part of snapshot ``version``, then record it in the commit log."""
+        for name, df in parts.items():
+            df.select([f.name for f in self.parts[name].fields]).write.mode("overwrite").parquet(
+                self._part_path(version, name)
+            )
+        entry = self.spark.createDataFrame([(int(version), clock)], _LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(os.path.join(self.root, "_commits"))
