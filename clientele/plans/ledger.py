@@ -343,15 +343,16 @@ FROM d
 """
 
 
-def approx_monthly_customers(transactions: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_monthly_customers(transactions: DataFrame, lg_k: int = 16) -> DataFrame:
     """Approximate distinct active accounts per calendar month.
 
-    HyperLogLog++ sketches of fixed size per month are merged map-side, so the state
-    does not grow with the number of accounts; ``rsd`` 0.005 keeps the error well
-    inside 2%.
+    One HyperLogLog sketch (``hll_sketch_agg``) per month, of fixed size whatever the
+    number of accounts, merged map-side; with ``lg_k`` 16 the relative standard error
+    is about 0.4%, so 2% is about five standard errors.  Small months are counted
+    exactly by the sketch's list mode.
     """
     return transactions.groupBy(month_start(F.col("txn_date")).alias("month")).agg(
-        F.approx_count_distinct("customer_id", rsd).alias("est_customers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("est_customers")
     )
 
 

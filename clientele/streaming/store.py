@@ -69,5 +69,6 @@ class VersionedTable:
             df.select([f.name for f in self.parts[name].fields]).write.mode("overwrite").parquet(
                 self._part_path(version, name)
             )
-        entry = self.spark.createDataFrame([(int(version), clock)], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(os.path.join(self.root, "_commits"))
+        stamp = F.lit(clock).cast("timestamp_ntz") if clock is not None else F.lit(None).cast("timestamp_ntz")
+        entry = self.spark.range(1).select(F.lit(int(version)).cast("long").alias("version"), stamp.alias("clock"))
+        entry.write.mode("append").parquet(os.path.join(self.root, "_commits"))
