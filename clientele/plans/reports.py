@@ -10,21 +10,29 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from clientele.plans import billing, ledger, loyalty, nodes
 from clientele.plans import subscriptions as subs
-from clientele.sources.sinks import read_back, replace_table
+from clientele.sources.sinks import replace_table
 from clientele.sources.tables import Tables
 
 
-def _run(spark: SparkSession, out: str, analyses: dict[str, Callable[[], DataFrame]]) -> DataFrame:
-    counts = []
-    for name, build in analyses.items():
-        path = os.path.join(out, name)
-        replace_table(build(), path)
-        counts.append((name, read_back(spark, path).count()))
+def _store(out: str, name: str, build: Callable[[], DataFrame]) -> tuple[str, int]:
+    """Write one analysis and count its rows while writing (no second pass)."""
+    seen = Observation(name)
+    replace_table(build().observe(seen, F.count(F.lit(1)).alias("rows")), os.path.join(out, name))
+    return name, int(seen.get["rows"])
+
+
+def _run(spark: SparkSession, out: str, analyses: dict[str, Callable[[], DataFrame]], parallel: int = 4) -> DataFrame:
+    """Store every analysis; independent analyses are submitted from ``parallel``
+    threads so that their (often small) jobs share the cluster instead of queueing."""
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        counts = list(pool.map(lambda kv: _store(out, *kv), analyses.items()))
     return spark.createDataFrame(counts, "analysis string, row_count long")
 
 
@@ -83,3 +91,53 @@ def subscriptions_report(spark: SparkSession, root: str, out: str) -> DataFrame:
         "subs_downgrades": lambda: subs.downgrades(s),
         "subs_payments": lambda: billing.payments(s, pl),
     })
+
+
+def _counts_sql(parts: dict[str, str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS analysis, COUNT(*) AS row_count FROM ({sql.strip()}) q" for name, sql in parts.items()
+    )
+
+
+# Row counts each report stores, stated from the SQL of its analyses.
+LOYALTY_REPORT_SQL = _counts_sql({
+    "loyalty_total_spend": loyalty.TOTAL_SPEND_SQL,
+    "loyalty_visit_count": loyalty.VISIT_COUNT_SQL,
+    "loyalty_visit_days": loyalty.VISIT_DAYS_SQL,
+    "loyalty_first_items": loyalty.FIRST_ITEMS_SQL,
+    "loyalty_top_item": loyalty.TOP_ITEM_SQL,
+    "loyalty_favourite_items": loyalty.FAVOURITE_ITEMS_SQL,
+    "loyalty_first_after_join": loyalty.FIRST_AFTER_JOIN_SQL,
+    "loyalty_last_before_join": loyalty.LAST_BEFORE_JOIN_SQL,
+    "loyalty_pre_join_spend": loyalty.PRE_JOIN_SPEND_SQL,
+    "loyalty_points": loyalty.POINTS_SQL,
+    "loyalty_promo_points": loyalty.PROMO_POINTS_SQL,
+})
+
+LEDGER_REPORT_SQL = _counts_sql({
+    "nodes_unique_nodes": nodes.UNIQUE_NODES_SQL,
+    "nodes_rows_per_region": nodes.ROWS_PER_REGION_SQL,
+    "nodes_customers_per_region": nodes.CUSTOMERS_PER_REGION_SQL,
+    "nodes_avg_reallocation_days": nodes.AVG_REALLOCATION_DAYS_SQL,
+    "nodes_reallocation_percentiles": nodes.REALLOCATION_PERCENTILES_SQL,
+    "ledger_txn_summary": ledger.TXN_SUMMARY_SQL,
+    "ledger_avg_deposits": ledger.AVG_DEPOSITS_SQL,
+    "ledger_monthly_active": ledger.MONTHLY_ACTIVE_SQL,
+    "ledger_closing_balance": ledger.CLOSING_BALANCE_SQL,
+})
+
+SUBSCRIPTIONS_REPORT_SQL = _counts_sql({
+    "subs_journeys": subs.JOURNEYS_SQL,
+    "subs_customer_count": subs.CUSTOMER_COUNT_SQL,
+    "subs_trials_by_month": subs.TRIALS_BY_MONTH_SQL,
+    "subs_events_after_year": subs.EVENTS_AFTER_YEAR_SQL,
+    "subs_churn_rate": subs.CHURN_RATE_SQL,
+    "subs_post_trial_churn": subs.POST_TRIAL_CHURN_SQL,
+    "subs_post_trial_plans": subs.POST_TRIAL_PLANS_SQL,
+    "subs_plan_snapshot": subs.PLAN_SNAPSHOT_SQL,
+    "subs_annual_upgrades": subs.ANNUAL_UPGRADES_SQL,
+    "subs_avg_days_to_annual": subs.AVG_DAYS_TO_ANNUAL_SQL,
+    "subs_days_to_annual_buckets": subs.DAYS_TO_ANNUAL_BUCKETS_SQL,
+    "subs_downgrades": subs.DOWNGRADES_SQL,
+    "subs_payments": billing.PAYMENTS_SQL,
+})

@@ -345,3 +345,62 @@ def merge_current_plans(
         store.commit(version, {"current": merged}, k)
         done = version
     return store.read("current", done)
+
+
+# What each incremental job holds once every row has been processed, stated over the
+# whole table as one query.
+
+STREAM_POINTS_SQL = """
+SELECT p.customer_id,
+       CAST(SUM(CASE WHEN p.product_id = 1 THEN m.price * 20 ELSE m.price * 10 END) AS BIGINT) AS points
+FROM purchases p LEFT JOIN menu m ON p.product_id = m.product_id
+GROUP BY p.customer_id
+"""
+
+STREAM_CLOSING_BALANCE_SQL = """
+WITH m AS (
+  SELECT customer_id, CAST(DATE_TRUNC('month', txn_date) AS DATE) AS month,
+         CAST(SUM(CASE WHEN txn_type = 'deposit' THEN COALESCE(txn_amount, 0)
+                       WHEN txn_type IN ('purchase', 'withdrawal') THEN -COALESCE(txn_amount, 0)
+                       ELSE 0 END) AS BIGINT) AS net
+  FROM customer_transactions GROUP BY ALL
+)
+SELECT customer_id, month, net,
+       CAST(SUM(net) OVER (PARTITION BY customer_id ORDER BY month) AS BIGINT) AS closing_balance
+FROM m
+"""
+
+STREAM_MONTHLY_ACTIVE_SQL = """
+WITH t AS (
+  SELECT *, CAST(DATE_TRUNC('month', txn_date) AS DATE) AS month FROM customer_transactions
+), c AS (
+  SELECT customer_id, month,
+         COUNT(*) FILTER (WHERE txn_type = 'deposit') AS dep,
+         COUNT(*) FILTER (WHERE txn_type = 'purchase') AS pur,
+         COUNT(*) FILTER (WHERE txn_type = 'withdrawal') AS wd
+  FROM t WHERE loaded_at < CAST(month + INTERVAL 1 MONTH + INTERVAL 15 DAY AS TIMESTAMP)
+  GROUP BY ALL
+)
+SELECT month, COUNT(*) AS customer_count FROM c WHERE dep > 1 AND (pur = 1 OR wd = 1) GROUP BY month
+"""
+
+STREAM_CHURN_EVENTS_SQL = """
+WITH k AS (
+  SELECT DISTINCT s.customer_id, s.start_date, s.plan_id, p.plan_name = 'churn' AS is_churn
+  FROM subscriptions s JOIN plans p ON s.plan_id = p.plan_id WHERE s.start_date IS NOT NULL
+)
+SELECT c.customer_id, c.start_date AS churn_date,
+       (SELECT ARG_MAX(o.plan_id, (o.start_date, o.plan_id)) FROM k o
+        WHERE o.customer_id = c.customer_id AND NOT o.is_churn AND o.start_date < c.start_date) AS left_plan_id
+FROM (SELECT DISTINCT customer_id, start_date FROM k WHERE is_churn) c
+"""
+
+CURRENT_PLAN_SQL = """
+SELECT s.customer_id,
+       ARG_MAX(s.plan_id, (s.start_date, s.plan_id)) AS plan_id,
+       ARG_MAX(p.plan_name, (s.start_date, s.plan_id)) AS plan_name,
+       MAX(s.start_date) AS start_date
+FROM subscriptions s JOIN plans p ON s.plan_id = p.plan_id
+WHERE s.start_date IS NOT NULL
+GROUP BY s.customer_id
+"""

@@ -40,3 +40,54 @@ def test_date_filters_reach_the_scan(spark, data_root):
 def test_scans_read_only_needed_columns(spark, data_root):
     plan = plan_of(loyalty.run_visit_count(spark, os.path.join(data_root, "sf0.01")))
     assert "ReadSchema: struct<customer_id:string,order_date:date>" in plan
+
+
+def _tree(plan: str):
+    """(depth, text) per operator line of a physical plan's tree string."""
+    out = []
+    for line in plan.splitlines():
+        stripped = line.lstrip(" :+-")
+        if not stripped or stripped.startswith("("):
+            continue
+        depth = len(line) - len(line.lstrip(" :+-"))
+        out.append((depth, stripped))
+    return out
+
+
+def _unaggregated_windows(plan: str) -> list[str]:
+    """Windows with a path down to a table scan that passes no aggregate (broadcast
+    sides, which are small dimension tables, are not followed)."""
+    nodes = _tree(plan)
+    bad = []
+    for i, (depth, text) in enumerate(nodes):
+        if not text.startswith("Window"):
+            continue
+        stack = []  # depths of aggregates / broadcasts on the current path
+        for d, t in nodes[i + 1:]:
+            if d <= depth:
+                break
+            while stack and stack[-1][0] >= d:
+                stack.pop()
+            if t.startswith(("HashAggregate", "ObjectHashAggregate", "SortAggregate", "BroadcastExchange")):
+                stack.append((d, t))
+            if "Scan" in t and not stack:
+                bad.append(text[:80])
+                break
+    return bad
+
+
+@pytest.mark.parametrize("run", BATCH, ids=lambda f: f.__name__)
+def test_windows_run_over_aggregated_rows(spark, data_root, run):
+    plan = plan_of(run(spark, os.path.join(data_root, "sf0.01")))
+    assert _unaggregated_windows(plan) == []
+
+
+def test_window_check_flags_a_window_over_raw_rows(spark, data_root):
+    from pyspark.sql import functions as F
+    from pyspark.sql.window import Window
+
+    from clientele.sources.tables import Tables
+
+    tx = Tables(spark, os.path.join(data_root, "sf0.01")).customer_transactions
+    raw = tx.withColumn("r", F.row_number().over(Window.partitionBy("customer_id").orderBy("txn_date")))
+    assert _unaggregated_windows(plan_of(raw)) != []
