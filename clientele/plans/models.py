@@ -54,7 +54,7 @@ def customer_segments(transactions: DataFrame, k: int = 4, seed: int = 7) -> Dat
     )
     feats = per.select(
         "*",
-        *[F.log1p(F.col(f"{x}_per_month")).alias(f"_{x}") for x in LEDGER_KINDS],
+        *[_signed_log(F.col(f"{x}_per_month")).alias(f"_{x}") for x in LEDGER_KINDS],
         F.log1p("other_rows_per_month").alias("_other"),
         F.log1p("months").alias("_months"),
         _signed_log(F.col("closing_balance")).alias("_balance"),
