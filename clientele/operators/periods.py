@@ -47,3 +47,26 @@ def running_total(df: DataFrame, key: str, order: str, value: str, out: str) ->
     """Add ``out`` = sum of ``value`` over the key's rows up to and including this one."""
     w = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return df.withColumn(out, F.sum(value).over(w))
+
+
+def running_balance(
+    df: DataFrame,
+    key: str,
+    at: str,
+    amount,
+    unit: str = "month",
+    fill_gaps: bool = True,
+    out: str = "closing_balance",
+) -> DataFrame:
+    """Net ``amount`` per key and calendar ``unit`` (first day as ``period``),
+    accumulated into ``out``; with ``fill_gaps`` idle periods between a key's first
+    and last carry the balance forward.
+
+    The nets are a partial aggregate per (key, period), so a key with very many rows
+    is one row per period before the per-key window.
+    """
+    amt = F.col(amount) if isinstance(amount, str) else amount
+    nets = df.groupBy(key, F.trunc(F.col(at), unit).alias("period")).agg(F.sum(amt).cast("long").alias("net"))
+    if fill_gaps:
+        nets = fill_periods(nets, key, "period", ["net"], unit)
+    return running_total(nets, key, "period", "net", out)

@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 from clientele.functions.dates import month_name_lower, month_start
 from clientele.functions.ledger import signed_amount
 from clientele.functions.numeric import exact_pct
-from clientele.operators.periods import fill_periods, running_total
+from clientele.operators.periods import fill_periods, running_balance, running_total
 from clientele.sources.sinks import read_back, replace_table
 from clientele.sources.tables import Tables
 
@@ -154,9 +154,9 @@ def monthly_nets(transactions: DataFrame) -> DataFrame:
 def closing_balance_calendar(transactions: DataFrame) -> DataFrame:
     """Month-end balance per account for every calendar month from its first to its
     last month of activity, idle months included."""
-    filled = fill_periods(monthly_nets(transactions), "customer_id", "month", ["net"])
-    return running_total(filled, "customer_id", "month", "net", "closing_balance").select(
-        "customer_id", "month", F.col("closing_balance").cast("long").alias("closing_balance")
+    bal = running_balance(transactions, "customer_id", "txn_date", signed_amount(), unit="month")
+    return bal.select(
+        "customer_id", F.col("period").alias("month"), F.col("closing_balance").cast("long").alias("closing_balance")
     )
 
 

@@ -15,7 +15,6 @@ start, in as many micro-batches as ``max_files_per_trigger`` gives, then stops.
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
