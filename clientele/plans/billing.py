@@ -173,3 +173,35 @@ def store_payments(spark: SparkSession, root: str, out: str, year: int = 2020) -
     t = Tables(spark, root)
     write_new_table(payments(t.subscriptions, t.plans, year), out)
     return read_back(spark, out, PAYMENTS_SCHEMA)
+
+
+def cohort_revenue(subs: DataFrame, plans: DataFrame, year: int = 2020) -> DataFrame:
+    """The year's billing revenue per trial cohort (month of the subscriber's first
+    trial) and calendar month of payment; subscribers without a dated trial are left
+    out."""
+    cohorts = (
+        subs.where((F.col("plan_id") == 0) & F.col("start_date").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.trunc(F.min("start_date"), "month").alias("cohort_month"))
+    )
+    p = payments(subs, plans, year).join(cohorts, "customer_id")
+    return p.groupBy("cohort_month", F.trunc("start_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(20,2)").alias("revenue")
+    )
+
+
+COHORT_REVENUE_SQL = f"""
+WITH c AS (
+  SELECT customer_id, CAST(DATE_TRUNC('month', MIN(start_date)) AS DATE) AS cohort_month
+  FROM subscriptions WHERE plan_id = 0 AND start_date IS NOT NULL GROUP BY customer_id
+)
+SELECT c.cohort_month, CAST(DATE_TRUNC('month', p.start_date) AS DATE) AS month, COUNT(*) AS payments,
+       CAST(SUM(p.amount) AS DECIMAL(20,2)) AS revenue
+FROM ({PAYMENTS_SQL}) p JOIN c ON p.customer_id = c.customer_id
+GROUP BY 1, 2
+"""
+
+
+def run_cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return cohort_revenue(t.subscriptions, t.plans)

@@ -413,3 +413,36 @@ def store_customer_statement(spark: SparkSession, root: str, out: str) -> DataFr
     ``out`` (replacing an earlier run) and return the stored table."""
     replace_table(customer_statement(_txns(spark, root)), out)
     return read_back(spark, out)
+
+
+def dormant_accounts(transactions: DataFrame, months: int = 3) -> DataFrame:
+    """Accounts without ledger rows in the ``months`` calendar months up to and
+    including the ledger's last month, with their last row's date, the whole months
+    idle since, and their balance (the signed sum of all their rows)."""
+    per = transactions.groupBy("customer_id").agg(
+        F.max("txn_date").alias("last_txn_date"), F.sum(signed_amount()).cast("long").alias("balance")
+    )
+    last_month = transactions.select(month_start(F.max("txn_date"))).scalar()
+    idle = (
+        (F.year(last_month) - F.year("last_txn_date")) * 12 + F.month(last_month) - F.month("last_txn_date")
+    ).cast("int")
+    return per.select("customer_id", "last_txn_date", idle.alias("months_idle"), "balance").where(
+        F.col("months_idle") >= F.lit(months)
+    )
+
+
+DORMANT_ACCOUNTS_SQL = f"""
+WITH p AS (
+  SELECT customer_id, MAX(txn_date) AS last_txn_date, CAST(SUM({_SIGNED_SQL}) AS BIGINT) AS balance
+  FROM customer_transactions GROUP BY customer_id
+), l AS (SELECT MAX(txn_date) AS m FROM customer_transactions)
+SELECT customer_id, last_txn_date,
+       CAST((YEAR(l.m) - YEAR(last_txn_date)) * 12 + MONTH(l.m) - MONTH(last_txn_date) AS INTEGER) AS months_idle,
+       balance
+FROM p, l
+WHERE (YEAR(l.m) - YEAR(last_txn_date)) * 12 + MONTH(l.m) - MONTH(last_txn_date) >= 3
+"""
+
+
+def run_dormant_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return dormant_accounts(_txns(spark, root))

@@ -195,7 +195,7 @@ def churn_model(subs: DataFrame, plans: DataFrame | None = None, horizon_months:
     A logistic regression is trained on the subscribers paying ``horizon_months``
     before ``as_of`` (default: the table's latest start date), labelled by whether a
     churn row followed within the horizon, and then applied to the subscribers paying
-    on ``as_of``.  The latest date is the only value brought to the driver.
+    on ``as_of``.  The latest date is the only value brought to Spark's driver.
     """
     if as_of is None:
         as_of = subs.agg(F.max("start_date")).first()[0]

@@ -18,6 +18,22 @@ RECOMMENDED_CONF = {
 }
 
 
+# Starting points for large inputs on a cluster.  Scans split files into 256 MiB
+# partitions; adaptive execution targets 256 MiB shuffle partitions and splits skewed
+# ones; the initial shuffle partition count is high so AQE can coalesce it down rather
+# than spill; small sides are broadcast only up to 64 MiB (checked from statistics at
+# planning and again from runtime sizes by AQE).
+LARGE_DATA_CONF = {
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8000",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+}
+
+
 def build_session(master: str | None = None, app_name: str = "clientele", conf: dict | None = None) -> SparkSession:
     """A session with :data:`RECOMMENDED_CONF` (plus ``conf``) applied."""
     b = SparkSession.builder.appName(app_name)

@@ -325,7 +325,7 @@ def merge_current_plans(
     so an older late row changes nothing and the result does not depend on batch
     boundaries.  Batches already committed are skipped, so a restart resumes after
     the last applied batch and applying a batch twice changes nothing.  The list of
-    batch keys (one per load period) is the only thing brought to the driver.
+    batch keys (one per load period) is the only thing brought to Spark's driver.
     """
     valid = subs.where(F.col("start_date").isNotNull()).join(plans.select("plan_id", "plan_name"), "plan_id", "inner")
     unit_start = F.date_trunc(batch_unit, F.col("loaded_at")).cast("timestamp_ntz")
