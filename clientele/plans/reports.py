@@ -12,27 +12,26 @@ import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from clientele.plans import billing, ledger, loyalty, nodes
 from clientele.plans import subscriptions as subs
-from clientele.sources.sinks import replace_table
+from clientele.sources.sinks import read_back, replace_table
 from clientele.sources.tables import Tables
 
 
-def _store(out: str, name: str, build: Callable[[], DataFrame]) -> tuple[str, int]:
-    """Write one analysis and count its rows while writing (no second pass)."""
-    seen = Observation(name)
-    replace_table(build().observe(seen, F.count(F.lit(1)).alias("rows")), os.path.join(out, name))
-    return name, int(seen.get["rows"])
+def _store(spark: SparkSession, out: str, name: str, build: Callable[[], DataFrame]) -> tuple[str, int]:
+    """Write one analysis and count the rows of the stored table (a footer-level scan)."""
+    path = os.path.join(out, name)
+    replace_table(build(), path)
+    return name, read_back(spark, path).count()
 
 
 def _run(spark: SparkSession, out: str, analyses: dict[str, Callable[[], DataFrame]], parallel: int = 4) -> DataFrame:
     """Store every analysis; independent analyses are submitted from ``parallel``
     threads so that their (often small) jobs share the cluster instead of queueing."""
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        counts = list(pool.map(lambda kv: _store(out, *kv), analyses.items()))
+        counts = list(pool.map(lambda kv: _store(spark, out, *kv), analyses.items()))
     return spark.createDataFrame(counts, "analysis string, row_count long")
 
 
