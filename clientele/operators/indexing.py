@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def dense_index(df: DataFrame, key: str, out: str = "idx", buckets: int = 64) -> DataFrame:
+def dense_index(df: DataFrame, key: str, out: str = "idx", buckets: int = 4096) -> DataFrame:
     """One row per distinct ``key`` with ``out`` = a dense id in 0 .. n-1.
 
     Keys are hashed into ``buckets``; each key's position within its bucket comes from
