@@ -15,6 +15,7 @@ start, in as many micro-batches as ``max_files_per_trigger`` gives, then stops.
 
 from __future__ import annotations
 
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -304,9 +305,6 @@ CURRENT_PLAN_SCHEMA = T.StructType([
     T.StructField("start_date", T.DateType()),
 ])
 
-_UNIT_STEP = {"day": "1 day", "month": "1 month", "year": "1 year"}
-
-
 def _latest_per_customer(rows: DataFrame) -> DataFrame:
     best = F.max(F.struct("start_date", "plan_id", "plan_name")).alias("b")
     return rows.groupBy("customer_id").agg(best).select(
@@ -324,24 +322,29 @@ def merge_current_plans(
     the later of the stored row and the batch's latest row by (start_date, plan_id),
     so an older late row changes nothing and the result does not depend on batch
     boundaries.  Batches already committed are skipped, so a restart resumes after
-    the last applied batch and applying a batch twice changes nothing.  The list of
-    batch keys (one per load period) is the only thing brought to Spark's driver.
+    the last applied batch and applying a batch twice changes nothing.
+
+    The applicable rows are first staged once, partitioned by load batch, so each
+    batch reads only its own partition instead of scanning the source again.  The list
+    of batch keys (one per load period) is the only thing brought to Spark's driver.
     """
     valid = subs.where(F.col("start_date").isNotNull()).join(plans.select("plan_id", "plan_name"), "plan_id", "inner")
     unit_start = F.date_trunc(batch_unit, F.col("loaded_at")).cast("timestamp_ntz")
-    keys = [r[0] for r in valid.select(unit_start.alias("k")).distinct().orderBy("k").collect()]
+    staging = os.path.join(out, "_staged")
+    staged = valid.select(
+        *CURRENT_PLAN_SCHEMA.names, F.date_format(unit_start, "yyyyMMddHHmmss").cast("long").alias("batch")
+    )
+    staged.write.mode("overwrite").partitionBy("batch").parquet(staging)
+    batches = spark.read.parquet(staging)
+    keys = [r[0] for r in batches.select("batch").distinct().orderBy("batch").collect()]
     store = VersionedTable(spark, out, {"current": CURRENT_PLAN_SCHEMA})
     done, _ = store.head()
-    for k in keys:
-        version = int(k.strftime("%Y%m%d%H%M%S"))
+    for version in keys:
         if done is not None and version <= done:
             continue
-        # A range on the plain column, so the batch's rows are selected at the scan.
-        upper = F.lit(k).cast("timestamp_ntz") + F.expr(f"INTERVAL {_UNIT_STEP[batch_unit]}")
-        batch = valid.where((F.col("loaded_at") >= F.lit(k)) & (F.col("loaded_at") < upper))
-        stored = store.read("current", done)
-        merged = _latest_per_customer(stored.unionByName(batch.select(*CURRENT_PLAN_SCHEMA.names)))
-        store.commit(version, {"current": merged}, k)
+        batch = batches.where(F.col("batch") == F.lit(version)).select(*CURRENT_PLAN_SCHEMA.names)
+        merged = _latest_per_customer(store.read("current", done).unionByName(batch))
+        store.commit(version, {"current": merged})
         done = version
     return store.read("current", done)
 
