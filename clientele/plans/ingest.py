@@ -14,7 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.sources.sinks import read_back, replace_table
+from clientele.sources.sinks import read_current, replace_table
 from clientele.sources.tables import Tables
 
 # Unicode white space at either end of a value; U+00A0 (no-break space) is white space,
@@ -118,7 +118,7 @@ def _store(spark: SparkSession, valid: DataFrame, bad: DataFrame, out: str, name
     clean = os.path.join(out, name)
     replace_table(valid, clean)
     replace_table(bad, os.path.join(out, f"{name}_quarantine"))
-    return read_back(spark, clean)
+    return read_current(spark, clean)
 
 
 def ingest_transactions(spark: SparkSession, root: str, out: str) -> DataFrame:

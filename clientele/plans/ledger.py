@@ -20,7 +20,7 @@ from clientele.functions.dates import month_name_lower, month_start
 from clientele.functions.ledger import signed_amount
 from clientele.functions.numeric import exact_pct
 from clientele.operators.periods import fill_periods, running_balance, running_total
-from clientele.sources.sinks import read_back, replace_table
+from clientele.sources.sinks import read_current, replace_table
 from clientele.sources.tables import Tables
 
 
@@ -412,7 +412,7 @@ def store_customer_statement(spark: SparkSession, root: str, out: str) -> DataFr
     """Compute the monthly statements from the ledger under ``root``, store them at
     ``out`` (replacing an earlier run) and return the stored table."""
     replace_table(customer_statement(_txns(spark, root)), out)
-    return read_back(spark, out)
+    return read_current(spark, out)
 
 
 def dormant_accounts(transactions: DataFrame, months: int = 3) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clientele.plans import billing, ledger, loyalty, nodes
 from clientele.plans import subscriptions as subs
-from clientele.sources.sinks import read_back, replace_table
+from clientele.sources.sinks import read_current, replace_table
 from clientele.sources.tables import Tables
 
 
@@ -24,7 +24,7 @@ def _store(spark: SparkSession, out: str, name: str, build: Callable[[], DataFra
     """Write one analysis and count the rows of the stored table (a footer-level scan)."""
     path = os.path.join(out, name)
     replace_table(build(), path)
-    return name, read_back(spark, path).count()
+    return name, read_current(spark, path).count()
 
 
 def _run(spark: SparkSession, out: str, analyses: dict[str, Callable[[], DataFrame]], parallel: int = 4) -> DataFrame:

@@ -1,25 +1,35 @@
 """Writing results as Parquet tables.
 
 Spark's file commit protocol writes task output to a staging area and publishes it at
-job commit, so a job that loses executors or is re-run never leaves a half-written
-table behind it.  Two write modes cover the jobs here:
-
-* :func:`replace_table` -- the table is replaced wholesale; re-running a job after a
-  stop leaves exactly one copy of each table (no doubled rows).
-* :func:`write_new_table` -- the table must not exist yet; writing fails otherwise.
+job commit, so a job that loses executors never leaves a half-written table visible.
+Two kinds of output cover the jobs here, and neither ever removes existing files:
+
+* :func:`replace_table` -- a versioned table (:mod:`clientele.sources.versioned`):
+  each run commits a new version, read with :func:`read_current`; re-running a job
+  after a stop leaves exactly one current copy of each table (no doubled rows).
+* :func:`write_new_table` -- a plain Parquet table that must not exist yet; writing
+  fails otherwise.  Read it with :func:`read_back`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clientele.sources.versioned import VersionedTable
+
+_PART = "data"
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Make ``df`` the current version of the table at ``path``."""
+    store = VersionedTable(df.sparkSession, path, {_PART: None})
+    head = store.head()
+    store.commit((head.version + 1) if head else 1, {_PART: df})
+
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` to ``path`` as Parquet, replacing any earlier contents."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """The current version of a table written by :func:`replace_table`."""
+    return VersionedTable(spark, path, {_PART: schema}).read(_PART)
 
 
 def write_new_table(df: DataFrame, path: str) -> None:
@@ -28,7 +38,7 @@ def write_new_table(df: DataFrame, path: str) -> None:
 
 
 def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a table written by one of the sinks above."""
+    """Read a table written by :func:`write_new_table`."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

@@ -1,0 +1,96 @@
+"""Tables kept as numbered versions with a commit log; nothing is ever deleted.
+
+Without a table format that offers MERGE or atomic replace, a table that must be
+replaced (a rerun of a job) or upserted (a batch of an incremental job) is written as
+a new version: every commit writes its parts to a fresh folder ``v=<version>-<id>``
+(refusing to write into an existing one), and only after those writes have committed
+is ``(version, folder)`` appended to the commit log ``_commits``.  So:
+
+* readers always see a complete version, the latest committed one;
+* a write that stops midway leaves a folder no commit points to, and is simply
+  written again to a new folder;
+* no earlier file is removed or overwritten, whatever path the table was given;
+* each version is a written table, so a chain of batches never grows a lineage.
+
+A version may hold several named parts (for example running counts and emitted
+results) that are committed together.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+import os
+import uuid
+from typing import NamedTuple
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_LOG_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("folder", T.StringType()),
+    T.StructField("clock", T.TimestampNTZType()),
+])
+
+
+class Commit(NamedTuple):
+    version: int
+    folder: str
+    clock: _dt.datetime | None
+
+
+LATEST = object()
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, parts: dict[str, T.StructType | None]):
+        self.spark = spark
+        self.root = root
+        self.parts = parts
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(os.path.join(self.root, "_commits"))
+        except AnalysisException:
+            return None
+
+    def head(self) -> Commit | None:
+        """The latest commit, or None before the first one."""
+        log = self._log()
+        if log is None:
+            return None
+        row = log.agg(F.max_by(F.struct("version", "folder", "clock"), "version").alias("c")).first()["c"]
+        return None if row is None else Commit(row["version"], row["folder"], row["clock"])
+
+    def read(self, part: str, commit=LATEST) -> DataFrame:
+        """A part of ``commit`` (default: the latest); empty before any commit."""
+        if commit is LATEST:
+            commit = self.head()
+        schema = self.parts[part]
+        if commit is None:
+            if schema is None:
+                raise FileNotFoundError(f"no version of {self.root} has been committed")
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(os.path.join(self.root, commit.folder, part))
+
+    def commit(self, version: int, parts: dict[str, DataFrame], clock: _dt.datetime | None = None) -> Commit:
+        """Write every part to a new folder, then record ``version`` in the commit log."""
+        folder = f"v={int(version):020d}-{uuid.uuid4().hex[:12]}"
+        for name, df in parts.items():
+            schema = self.parts[name]
+            out = df if schema is None else df.select([f.name for f in schema.fields])
+            out.write.mode("errorifexists").parquet(os.path.join(self.root, folder, name))
+        stamp = F.lit(clock).cast("timestamp_ntz") if clock is not None else F.lit(None).cast("timestamp_ntz")
+        entry = self.spark.range(1).select(
+            F.lit(int(version)).cast("long").alias("version"), F.lit(folder).alias("folder"), stamp.alias("clock")
+        )
+        entry.write.mode("append").parquet(os.path.join(self.root, "_commits"))
+        return Commit(int(version), folder, clock)
+
+
+def is_done(commit: Commit | None, version: int) -> bool:
+    """Whether ``version`` (or a later one) has already been committed."""
+    return commit is not None and commit.version >= version

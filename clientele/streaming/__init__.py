@@ -8,7 +8,7 @@ from clientele.streaming.jobs import (
     stream_monthly_active,
     stream_points,
 )
-from clientele.streaming.store import VersionedTable
+from clientele.sources.versioned import VersionedTable
 
 __all__ = [
     "merge_current_plans",

@@ -4,7 +4,7 @@ Sources are read with Structured Streaming's file source (a folder or glob of Pa
 files, taken in arrival order) and the declared schema.  Aggregations that Spark can
 keep in its own fault-tolerant state store (sums and counts per key) are streaming
 aggregations in update mode; every micro-batch's changed keys, which carry their new
-*absolute* values, are upserted into a :class:`~clientele.streaming.store.VersionedTable`
+*absolute* values, are upserted into a :class:`~clientele.sources.versioned.VersionedTable`
 inside ``foreachBatch``.  Because an upsert of absolute values is idempotent and the
 store skips batch ids it has already committed, a restart from the streaming checkpoint
 neither loses nor double counts rows.
@@ -16,6 +16,7 @@ start, in as many micro-batches as ``max_files_per_trigger`` gives, then stops.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from pyspark.sql.window import Window
 from clientele.functions.dates import month_start
 from clientele.functions.ledger import signed_amount
 from clientele.sources.schemas import schema_of
-from clientele.streaming.store import VersionedTable
+from clientele.sources.versioned import VersionedTable, is_done
 
 
 def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -59,10 +60,6 @@ def _replace_keys(current: DataFrame, changed: DataFrame, keys: list[str]) -> Da
     return kept.unionByName(changed.select(*current.columns))
 
 
-def _already(version: int | None, batch_id: int) -> bool:
-    return version is not None and version >= batch_id
-
-
 # ---------------------------------------------------------------------------------
 # Loyalty points
 # ---------------------------------------------------------------------------------
@@ -94,8 +91,8 @@ def stream_points(
     store = VersionedTable(spark, out, {"points": POINTS_SCHEMA})
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        v, _ = store.head()
-        if _already(v, batch_id):
+        v = store.head()
+        if is_done(v, batch_id):
             return
         store.commit(batch_id, {"points": _replace_keys(store.read("points", v), batch, ["customer_id"])})
 
@@ -131,8 +128,8 @@ def stream_closing_balance(
     store = VersionedTable(spark, out, {"balances": BALANCE_SCHEMA})
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        v, _ = store.head()
-        if _already(v, batch_id):
+        v = store.head()
+        if is_done(v, batch_id):
             return
         cur = store.read("balances", v)
         touched = batch.select("customer_id").distinct()
@@ -206,9 +203,10 @@ def stream_monthly_active(
         return active.unionByName(_qualifying(open_months))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        v, clock = store.head()
-        if _already(v, batch_id):
+        v = store.head()
+        if is_done(v, batch_id):
             return
+        clock = v.clock if v else None
         seen = batch.agg(F.max("seen")).first()[0]
         if seen is not None and (clock is None or seen > clock):
             clock = seen
@@ -275,8 +273,8 @@ def stream_churn_events(
     store = VersionedTable(spark, out, {"events": EVENTS_SCHEMA, "churn": CHURN_SCHEMA})
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        v, _ = store.head()
-        if _already(v, batch_id):
+        v = store.head()
+        if is_done(v, batch_id):
             return
         fresh = (
             batch.where(F.col("start_date").isNotNull())
@@ -330,22 +328,22 @@ def merge_current_plans(
     """
     valid = subs.where(F.col("start_date").isNotNull()).join(plans.select("plan_id", "plan_name"), "plan_id", "inner")
     unit_start = F.date_trunc(batch_unit, F.col("loaded_at")).cast("timestamp_ntz")
-    staging = os.path.join(out, "_staged")
+    # A fresh staging folder per run: earlier runs' files are never touched.
+    staging = os.path.join(out, f"_staged-{uuid.uuid4().hex[:12]}")
     staged = valid.select(
         *CURRENT_PLAN_SCHEMA.names, F.date_format(unit_start, "yyyyMMddHHmmss").cast("long").alias("batch")
     )
-    staged.write.mode("overwrite").partitionBy("batch").parquet(staging)
+    staged.write.mode("errorifexists").partitionBy("batch").parquet(staging)
     batches = spark.read.parquet(staging)
     keys = [r[0] for r in batches.select("batch").distinct().orderBy("batch").collect()]
     store = VersionedTable(spark, out, {"current": CURRENT_PLAN_SCHEMA})
-    done, _ = store.head()
+    done = store.head()
     for version in keys:
-        if done is not None and version <= done:
+        if is_done(done, version):
             continue
         batch = batches.where(F.col("batch") == F.lit(version)).select(*CURRENT_PLAN_SCHEMA.names)
         merged = _latest_per_customer(store.read("current", done).unionByName(batch))
-        store.commit(version, {"current": merged})
-        done = version
+        done = store.commit(version, {"current": merged})
     return store.read("current", done)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clientele.plans import billing, ingest, ledger, loyalty, nodes, reports
 from clientele.plans import subscriptions as subs
+from clientele.sources.sinks import read_current
 from clientele.sources.tables import Tables
 from tests.conftest import duck_for
 
@@ -20,7 +21,7 @@ def root(request, data_root):
 
 def test_ingest_transactions_accounts_for_every_row(spark, root, scratch):
     clean = ingest.ingest_transactions(spark, root, scratch)
-    bad = spark.read.parquet(os.path.join(scratch, "customer_transactions_quarantine"))
+    bad = read_current(spark, os.path.join(scratch, "customer_transactions_quarantine"))
     total = Tables(spark, root).customer_transactions.count()
     assert clean.count() + bad.count() == total
     assert {r[0] for r in clean.select("txn_type").distinct().collect()} <= {"deposit", "purchase", "withdrawal"}
@@ -30,7 +31,7 @@ def test_ingest_transactions_accounts_for_every_row(spark, root, scratch):
 def test_ingest_purchases_and_nodes(spark, root, scratch):
     t = Tables(spark, root)
     clean = ingest.ingest_purchases(spark, root, scratch)
-    bad = spark.read.parquet(os.path.join(scratch, "purchases_quarantine"))
+    bad = read_current(spark, os.path.join(scratch, "purchases_quarantine"))
     assert clean.count() + bad.count() == t.purchases.count()
     nodes_clean = ingest.ingest_customer_nodes(spark, root, scratch)
     assert nodes_clean.count() == nodes_clean.distinct().count()
@@ -45,9 +46,13 @@ def test_ingest_subscriptions_keeps_each_change_once(spark, root, scratch):
 
 def test_stored_jobs_rerun_without_doubling(spark, root, scratch):
     out = os.path.join(scratch, "statement")
-    first = ledger.store_customer_statement(spark, root, out).count()
-    again = ledger.store_customer_statement(spark, root, out).count()
-    assert first == again
+    first = ledger.store_customer_statement(spark, root, out)
+    rows = first.count()
+    again = ledger.store_customer_statement(spark, root, out)
+    assert again.count() == rows and again.exceptAll(first).count() == 0
+    # The earlier version's files are left in place; the current one is the new one.
+    versions = [f for f in os.listdir(out) if f.startswith("v=")]
+    assert len(versions) == 2
 
 
 def test_payments_table_must_be_new(spark, root, scratch):
