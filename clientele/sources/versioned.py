@@ -14,11 +14,18 @@ is ``(version, folder)`` appended to the commit log ``_commits``.  So:
 
 A version may hold several named parts (for example running counts and emitted
 results) that are committed together.
+
+A part may be *bucketed* by a key: its rows are spread over a fixed number of hash
+buckets, each written as its own folder, and the commit log records which version's
+folder holds each bucket.  An upsert then reads and rewrites only the buckets its
+changed keys fall in, and every other bucket is carried over by reference, so the
+cost of a batch follows the keys it touches rather than the size of the table.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import os
 import uuid
 from typing import NamedTuple
@@ -32,23 +39,49 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("folder", T.StringType()),
     T.StructField("clock", T.TimestampNTZType()),
+    T.StructField("layout", T.StringType()),
 ])
 
+BUCKET = "_bucket"
+
 
 class Commit(NamedTuple):
     version: int
     folder: str
     clock: _dt.datetime | None
+    layout: str | None = None
+
+    def buckets(self, part: str) -> dict[int, str]:
+        """Bucket -> folder holding it, for a bucketed part."""
+        if not self.layout:
+            return {}
+        return {int(b): f for b, f in json.loads(self.layout).get(part, {}).items()}
 
 
 LATEST = object()
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, parts: dict[str, T.StructType | None]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        parts: dict[str, T.StructType | None],
+        bucketed: dict[str, tuple[str, int]] | None = None,
+    ):
         self.spark = spark
         self.root = root
         self.parts = parts
+        self.bucketed = bucketed or {}
+
+    def bucket_of(self, part: str):
+        """The bucket expression of a bucketed part's key column."""
+        key, n = self.bucketed[part]
+        return F.pmod(F.xxhash64(F.col(key)), F.lit(n)).cast("int")
+
+    def touched(self, part: str, changed: DataFrame) -> list[int]:
+        """Buckets holding the keys of ``changed`` (at most the bucket count)."""
+        return sorted(r[0] for r in changed.select(self.bucket_of(part).alias("b")).distinct().collect())
 
     def _log(self) -> DataFrame | None:
         try:
@@ -61,34 +94,72 @@ class VersionedTable:
         log = self._log()
         if log is None:
             return None
-        row = log.agg(F.max_by(F.struct("version", "folder", "clock"), "version").alias("c")).first()["c"]
-        return None if row is None else Commit(row["version"], row["folder"], row["clock"])
+        row = log.agg(F.max_by(F.struct("version", "folder", "clock", "layout"), "version").alias("c")).first()["c"]
+        return None if row is None else Commit(row["version"], row["folder"], row["clock"], row["layout"])
 
-    def read(self, part: str, commit=LATEST) -> DataFrame:
-        """A part of ``commit`` (default: the latest); empty before any commit."""
+    def _empty(self, part: str) -> DataFrame:
+        schema = self.parts[part]
+        if schema is None:
+            raise FileNotFoundError(f"no version of {self.root} has been committed")
+        return self.spark.createDataFrame([], schema)
+
+    def read(self, part: str, commit=LATEST, buckets: list[int] | None = None) -> DataFrame:
+        """A part of ``commit`` (default: the latest); empty before any commit.  For a
+        bucketed part, ``buckets`` limits the read to those buckets' folders."""
         if commit is LATEST:
             commit = self.head()
-        schema = self.parts[part]
         if commit is None:
-            if schema is None:
-                raise FileNotFoundError(f"no version of {self.root} has been committed")
-            return self.spark.createDataFrame([], schema)
+            return self._empty(part)
+        schema = self.parts[part]
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(os.path.join(self.root, commit.folder, part))
-
-    def commit(self, version: int, parts: dict[str, DataFrame], clock: _dt.datetime | None = None) -> Commit:
-        """Write every part to a new folder, then record ``version`` in the commit log."""
+        if part not in self.bucketed:
+            return reader.parquet(os.path.join(self.root, commit.folder, part))
+        held = commit.buckets(part)
+        wanted = sorted(held) if buckets is None else [b for b in buckets if b in held]
+        if not wanted:
+            return self._empty(part)
+        return reader.parquet(*[os.path.join(self.root, held[b], part, f"{BUCKET}={b}") for b in wanted])
+
+    def commit(
+        self,
+        version: int,
+        parts: dict[str, DataFrame],
+        clock: _dt.datetime | None = None,
+        base: Commit | None = None,
+        touched: dict[str, list[int]] | None = None,
+    ) -> Commit:
+        """Write every part to a new folder, then record ``version`` in the commit log.
+
+        For a bucketed part, ``parts`` holds the new rows of the ``touched`` buckets
+        only; the other buckets are carried over from ``base``.
+        """
         folder = f"v={int(version):020d}-{uuid.uuid4().hex[:12]}"
+        layout = {}
         for name, df in parts.items():
             schema = self.parts[name]
             out = df if schema is None else df.select([f.name for f in schema.fields])
-            out.write.mode("errorifexists").parquet(os.path.join(self.root, folder, name))
+            path = os.path.join(self.root, folder, name)
+            if name in self.bucketed:
+                # One writer per bucket: rows are shuffled by bucket before the write,
+                # so each bucket folder gets one file rather than one per task.
+                tagged = out.withColumn(BUCKET, self.bucket_of(name)).repartition(BUCKET)
+                tagged.write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
+                held = base.buckets(name) if base is not None else {}
+                for b in (touched or {}).get(name, []):
+                    held[b] = folder
+                layout[name] = {str(b): f for b, f in held.items()}
+            else:
+                out.write.mode("errorifexists").parquet(path)
         stamp = F.lit(clock).cast("timestamp_ntz") if clock is not None else F.lit(None).cast("timestamp_ntz")
+        text = json.dumps(layout) if layout else None
         entry = self.spark.range(1).select(
-            F.lit(int(version)).cast("long").alias("version"), F.lit(folder).alias("folder"), stamp.alias("clock")
+            F.lit(int(version)).cast("long").alias("version"),
+            F.lit(folder).alias("folder"),
+            stamp.alias("clock"),
+            F.lit(text).cast("string").alias("layout"),
         )
         entry.write.mode("append").parquet(os.path.join(self.root, "_commits"))
-        return Commit(int(version), folder, clock)
+        return Commit(int(version), folder, clock, text)
 
 
 def is_done(commit: Commit | None, version: int) -> bool:

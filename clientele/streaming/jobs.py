@@ -29,6 +29,13 @@ from clientele.sources.schemas import schema_of
 from clientele.sources.versioned import VersionedTable, is_done
 
 
+# Hash buckets of the per-customer result tables: a micro-batch rewrites only the
+# buckets its customers fall in, and each bucket is written by one task.  Size it like
+# a shuffle partition count for the table's full size (for example 1024 for a table of
+# a billion rows); the default suits tables of a few million rows.
+KEY_BUCKETS = 16
+
+
 def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files at ``source`` (a folder or a glob) with ``table``'s schema."""
     reader = spark.readStream.schema(schema_of(table))
@@ -77,6 +84,7 @@ def stream_points(
     rate: int = 10,
     multiplier: int = 2,
     max_files_per_trigger: int | None = None,
+    buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
     """Reward points per card id, kept up to date as purchases arrive.
 
@@ -88,13 +96,15 @@ def stream_points(
         F.col("price") * F.lit(rate)
     )
     agg = priced.groupBy("customer_id").agg(F.sum(earned.cast("long")).alias("points"))
-    store = VersionedTable(spark, out, {"points": POINTS_SCHEMA})
+    store = VersionedTable(spark, out, {"points": POINTS_SCHEMA}, bucketed={"points": ("customer_id", buckets)})
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         v = store.head()
         if is_done(v, batch_id):
             return
-        store.commit(batch_id, {"points": _replace_keys(store.read("points", v), batch, ["customer_id"])})
+        touched = store.touched("points", batch)
+        merged = _replace_keys(store.read("points", v, touched), batch, ["customer_id"])
+        store.commit(batch_id, {"points": merged}, base=v, touched={"points": touched})
 
     _run(agg, "update", upsert, checkpoint)
     return store.read("points")
@@ -113,7 +123,12 @@ BALANCE_SCHEMA = T.StructType([
 
 
 def stream_closing_balance(
-    spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    out: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
     """Monthly net and closing balance per account, maintained as ledger rows arrive.
 
@@ -125,24 +140,27 @@ def stream_closing_balance(
     agg = s.groupBy("customer_id", month_start(F.col("txn_date")).alias("month")).agg(
         F.sum(signed_amount()).cast("long").alias("net")
     )
-    store = VersionedTable(spark, out, {"balances": BALANCE_SCHEMA})
+    store = VersionedTable(spark, out, {"balances": BALANCE_SCHEMA}, bucketed={"balances": ("customer_id", buckets)})
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         v = store.head()
         if is_done(v, batch_id):
             return
-        cur = store.read("balances", v)
-        touched = batch.select("customer_id").distinct()
+        touched = store.touched("balances", batch)
+        cur = store.read("balances", v, touched)
+        accounts = batch.select("customer_id").distinct()
         nets = (
-            cur.join(touched, "customer_id", "left_semi")
+            cur.join(accounts, "customer_id", "left_semi")
             .select("customer_id", "month", "net")
             .join(batch.select("customer_id", "month"), ["customer_id", "month"], "left_anti")
             .unionByName(batch.select("customer_id", "month", "net"))
         )
         w = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
         fresh = nets.withColumn("closing_balance", F.sum("net").over(w).cast("long"))
-        kept = cur.join(touched, "customer_id", "left_anti")
-        store.commit(batch_id, {"balances": kept.unionByName(fresh.select(*cur.columns))})
+        kept = cur.join(accounts, "customer_id", "left_anti")
+        store.commit(
+            batch_id, {"balances": kept.unionByName(fresh.select(*cur.columns))}, base=v, touched={"balances": touched}
+        )
 
     _run(agg, "update", upsert, checkpoint)
     return store.read("balances")

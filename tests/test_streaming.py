@@ -109,3 +109,21 @@ def test_current_plan_merge_is_independent_of_batches(spark, scratch):
     assert rows(by_month) == want and rows(by_day) == want
     # A rerun resumes after the last applied batch and changes nothing.
     assert rows(jobs.merge_current_plans(spark, s, p, os.path.join(scratch, "m"), batch_unit="month")) == want
+
+
+def test_a_small_batch_rewrites_only_its_buckets(spark, scratch):
+    from clientele.sources.versioned import VersionedTable
+
+    schema = jobs.POINTS_SCHEMA
+    store = VersionedTable(spark, os.path.join(scratch, "t"), {"points": schema}, bucketed={"points": ("customer_id", 8)})
+    first = spark.createDataFrame([(f"C{i:03d}", i) for i in range(200)], schema)
+    c1 = store.commit(1, {"points": first}, touched={"points": store.touched("points", first)})
+    change = spark.createDataFrame([("C007", 1000)], schema)
+    touched = store.touched("points", change)
+    merged = jobs._replace_keys(store.read("points", c1, touched), change, ["customer_id"])
+    c2 = store.commit(2, {"points": merged}, base=c1, touched={"points": touched})
+    layout = c2.buckets("points")
+    assert len(touched) == 1 and layout[touched[0]] == c2.folder
+    assert all(f == c1.folder for b, f in layout.items() if b != touched[0])
+    got = {r["customer_id"]: r["points"] for r in store.read("points").collect()}
+    assert len(got) == 200 and got["C007"] == 1000 and got["C008"] == 8
