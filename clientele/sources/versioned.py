@@ -43,6 +43,7 @@ _LOG_SCHEMA = T.StructType([
 ])
 
 BUCKET = "_bucket"
+_BUCKET_SCHEMA = T.StructType([T.StructField(BUCKET, T.IntegerType())])
 
 
 class Commit(NamedTuple):
@@ -144,9 +145,15 @@ class VersionedTable:
                 # so each bucket folder gets one file rather than one per task.
                 tagged = out.withColumn(BUCKET, self.bucket_of(name)).repartition(BUCKET)
                 tagged.write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
+                listed = self.spark.read.schema(_BUCKET_SCHEMA).parquet(path)
+                written = {r[0] for r in listed.select(BUCKET).distinct().collect()}
                 held = base.buckets(name) if base is not None else {}
                 for b in (touched or {}).get(name, []):
-                    held[b] = folder
+                    if b in written:
+                        held[b] = folder
+                    else:
+                        # Every row of the bucket is gone: it is no longer held.
+                        held.pop(b, None)
                 layout[name] = {str(b): f for b, f in held.items()}
             else:
                 out.write.mode("errorifexists").parquet(path)

@@ -193,6 +193,7 @@ def stream_monthly_active(
     allowance_days: int = 15,
     flush: bool = True,
     max_files_per_trigger: int | None = None,
+    buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
     """Per calendar month, accounts with more than one deposit and exactly one purchase
     or one withdrawal, emitted once the month is closed.
@@ -212,7 +213,9 @@ def stream_monthly_active(
         F.count_if(F.col("txn_type") == "withdrawal").alias("wd"),
         F.max("loaded_at").alias("seen"),
     )
-    store = VersionedTable(spark, out, {"counts": COUNTS_SCHEMA, "active": ACTIVE_SCHEMA})
+    store = VersionedTable(
+        spark, out, {"counts": COUNTS_SCHEMA, "active": ACTIVE_SCHEMA}, bucketed={"counts": ("customer_id", buckets)}
+    )
 
     def close(counts: DataFrame, active: DataFrame, clock) -> DataFrame:
         open_months = counts.join(active.select("month"), "month", "left_anti")
@@ -228,10 +231,16 @@ def stream_monthly_active(
         seen = batch.agg(F.max("seen")).first()[0]
         if seen is not None and (clock is None or seen > clock):
             clock = seen
-        counts = _replace_keys(store.read("counts", v), batch.drop("seen"), ["customer_id", "month"])
+        touched = store.touched("counts", batch)
+        counts = _replace_keys(store.read("counts", v, touched), batch.drop("seen"), ["customer_id", "month"])
         active = store.read("active", v)
-        closed = close(counts, active, clock) if clock is not None else active
-        store.commit(batch_id, {"counts": counts, "active": closed}, clock)
+        if clock is not None:
+            others = [b for b in (v.buckets("counts") if v else {}) if b not in touched]
+            everything = counts.unionByName(store.read("counts", v, others)) if others else counts
+            closed = close(everything, active, clock)
+        else:
+            closed = active
+        store.commit(batch_id, {"counts": counts, "active": closed}, clock, base=v, touched={"counts": touched})
 
     _run(agg, "update", upsert, checkpoint)
     active = store.read("active")
@@ -280,6 +289,7 @@ def stream_churn_events(
     out: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
     """Churn events, each with the plan the subscriber left, revised as late rows arrive.
 
@@ -288,7 +298,10 @@ def stream_churn_events(
     """
     s = read_stream(spark, source, "subscriptions", max_files_per_trigger)
     known = plans.select("plan_id", (F.col("plan_name") == "churn").alias("is_churn"))
-    store = VersionedTable(spark, out, {"events": EVENTS_SCHEMA, "churn": CHURN_SCHEMA})
+    store = VersionedTable(
+        spark, out, {"events": EVENTS_SCHEMA, "churn": CHURN_SCHEMA},
+        bucketed={"events": ("customer_id", buckets), "churn": ("customer_id", buckets)},
+    )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         v = store.head()
@@ -300,11 +313,15 @@ def stream_churn_events(
             .select("customer_id", "start_date", "plan_id", "is_churn")
             .distinct()
         )
-        events = store.read("events", v).unionByName(fresh).distinct()
-        touched = fresh.select("customer_id").distinct()
-        recomputed = churn_events(events.join(touched, "customer_id", "left_semi"))
-        kept = store.read("churn", v).join(touched, "customer_id", "left_anti")
-        store.commit(batch_id, {"events": events, "churn": kept.unionByName(recomputed)})
+        touched = store.touched("events", fresh)
+        events = store.read("events", v, touched).unionByName(fresh).distinct()
+        subscribers = fresh.select("customer_id").distinct()
+        recomputed = churn_events(events.join(subscribers, "customer_id", "left_semi"))
+        kept = store.read("churn", v, touched).join(subscribers, "customer_id", "left_anti")
+        store.commit(
+            batch_id, {"events": events, "churn": kept.unionByName(recomputed)},
+            base=v, touched={"events": touched, "churn": touched},
+        )
 
     _run(s, "append", upsert, checkpoint)
     return store.read("churn")
