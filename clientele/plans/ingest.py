@@ -3,8 +3,9 @@
 Each job splits its input in one pass into valid rows (written as the clean table) and
 invalid rows (written, as stored, with a ``reason`` column to a quarantine table).  The
 reason is the first failed check in a fixed order.  Dimension lookups (menu, regions,
-plans) are small joins done map-side.  Both outputs are replaced on a rerun, so a job
-stopped midway and started again leaves exactly one copy of each table.
+plans) are small joins done map-side.  Both outputs are versioned tables: a rerun
+commits a new current version, so a job stopped midway and started again leaves
+exactly one current copy of each table, and no earlier file is removed.
 """
 
 from __future__ import annotations

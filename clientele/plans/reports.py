@@ -1,8 +1,8 @@
 """Case reports: run every analysis of a business with its default parameters and
 store each result as its own table in one output folder.
 
-Each table is replaced on a rerun, so a report stopped midway and started again
-leaves the same tables, none doubled.  The returned DataFrame lists each analysis
+Each table is a versioned table whose current version a rerun replaces, so a report
+stopped midway and started again leaves the same tables, none doubled.  The returned DataFrame lists each analysis
 with the number of rows stored.
 """
 

@@ -88,7 +88,7 @@ def stream_points(
 ) -> DataFrame:
     """Reward points per card id, kept up to date as purchases arrive.
 
-    ``menu`` is static and joined to the stream map-side.  Returns the latest snapshot.
+    ``menu`` is static and joined to the stream map-side.  Returns the latest version.
     """
     s = read_stream(spark, source, "purchases", max_files_per_trigger).select("customer_id", "product_id")
     priced = s.join(menu.select("product_id", "price"), "product_id", "left")
