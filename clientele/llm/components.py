@@ -28,6 +28,6 @@ def components(links: DataFrame) -> DataFrame:
         ends = F.explode(F.array("high", "low"))
         links = saved(up.join(least, "high").select(ends.alias("high"), F.col("least").alias("low")).where("high > low").distinct())
         now = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if now == state:
+        if now == state or not now[0]:
             return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
         state = now
