@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clientele.session import shared_root
+from clientele.session import checkpointed
 from clientele.sources.tables import table_path
 
 #: Words of a text: everything between ASCII white space.
@@ -32,10 +32,7 @@ def saved(df: DataFrame) -> DataFrame:
 
     Later steps reread the stored rows, also after executors were lost.
     """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
-    return df.checkpoint()
+    return checkpointed(df)
 
 
 def spread(df: DataFrame, column: Column | str = None) -> DataFrame:

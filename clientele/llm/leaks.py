@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from clientele.llm.common import read_rows
 
 #: Words of a block; a passage is two neighbouring blocks.
 BLOCK = 32
-#: A term found in a larger share of blocks says nothing about a passage's topic.
+#: A term found more often than in this share of blocks says nothing about a passage's topic.
 COMMON = 0.01
 #: Directions of the latent space.
 DIRECTIONS = 128
@@ -54,7 +54,7 @@ class Items:
         """Term of every word (-1: none), block of every word, and the first word of each text."""
         cut = [t.lower().split() for t in texts]
         sizes = np.array([len(c) for c in cut], np.int64)
-        terms = np.fromiter((i for c in cut for i in map(self.terms.get, c, repeat(-1))), np.int64, sizes.sum())
+        terms = np.fromiter(map(self.terms.get, chain.from_iterable(cut), repeat(-1)), np.int64, sizes.sum())
         starts = np.cumsum(sizes) - sizes
         first = np.cumsum(-(-sizes // BLOCK)) + np.arange(len(sizes))  # a gap between texts
         first = np.concatenate([[0], first[:-1] + 1]) if len(sizes) else first
@@ -97,9 +97,8 @@ def fit_latent(docs: DataFrame, items: Items) -> None:
         counts = np.zeros(items.n + 1, np.int64)
         for _, texts in _slices(batches):
             terms, block, _ = items.blocks(texts)
-            counts[-1] += len(np.unique(block))
-            pairs = np.unique((block * items.n + terms)[terms >= 0])
-            counts[:-1] += np.bincount(pairs % items.n, minlength=items.n)
+            counts[-1] += np.count_nonzero(np.diff(block, prepend=-1))
+            counts[:-1] += np.bincount(terms[terms >= 0], minlength=items.n)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(items.n + 1)), pa.array(counts)], names=["term", "n"])
 
     found = docs.mapInArrow(frequencies, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
@@ -169,6 +168,8 @@ def find_leaks(docs: DataFrame, key: str, text: str, benchmark: DataFrame, item_
         return docs.sparkSession.createDataFrame([], schema)
     fit_latent(rows, items)
 
+    distinct = [frozenset(w) for w in items.words]
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, texts in _slices(batches):
             terms, block, starts = items.blocks(texts)
@@ -188,6 +189,8 @@ def find_leaks(docs: DataFrame, key: str, text: str, benchmark: DataFrame, item_
                     end = starts[d + 1] if d + 1 < len(starts) else len(terms)
                     near = terms[max(starts[d], word - 2 * BLOCK) : min(end, word + 4 * BLOCK)].tolist()
                     words = items.words[i]
+                    if len(distinct[i].intersection(near)) < len(distinct[i]) - (1 - COVERED) * len(words):
+                        continue  # too many of its words are missing, in whatever order
                     covered = common_words(words, near) / len(words)
                     answer = words[-max(1, round(ANSWER * len(words))) :]
                     if covered >= COVERED and common_words(answer, near) >= ANSWERED * len(answer):

@@ -112,7 +112,7 @@ def close_fingerprints(values: DataFrame, distance: int = 3) -> DataFrame:
 
     An anchor with many fingerprints is compared in tiles of bounded size, spread over tasks.
     """
-    copies = values.select("fingerprint", F.explode(anchors(F.col("fingerprint"), distance)).alias("at"))
+    copies = spread(values.select("fingerprint")).select("fingerprint", F.explode(anchors(F.col("fingerprint"), distance)).alias("at"))
     met = copies.groupBy("at.anchor").agg(F.collect_list(F.when(F.col("at.own"), F.col("fingerprint"))).alias("own"), F.collect_list("fingerprint").alias("near"))
     met = met.where((F.size("own") > 0) & (F.size("near") > 1))
     for side in ("own", "near"):
