@@ -116,46 +116,6 @@ def monthly_revenue(subs: DataFrame, plans: DataFrame, year: int = 2020) -> Data
     )
 
 
-def _payments_sql(stop_at_churn: bool) -> str:
-    kept = "p.plan_name NOT IN ('trial', 'churn')"
-    scope = "p.plan_name <> 'trial'" if stop_at_churn else kept
-    return f"""
-WITH RECURSIVE k AS (
-  SELECT s.customer_id, s.plan_id, p.plan_name, p.price, s.start_date
-  FROM subscriptions s JOIN plans p ON s.plan_id = p.plan_id
-  WHERE {scope} AND s.start_date BETWEEN DATE '2020-01-01' AND DATE '2020-12-31'
-), seg AS (
-  SELECT *, COALESCE(LEAD(start_date) OVER (PARTITION BY customer_id ORDER BY start_date, plan_id),
-                     DATE '2020-12-31') AS seg_end
-  FROM k
-), pay AS (
-  SELECT customer_id, plan_id, plan_name, price, start_date AS pay_date, seg_end FROM seg
-  WHERE plan_name <> 'churn'
-  UNION ALL
-  SELECT customer_id, plan_id, plan_name, price, CAST(pay_date + INTERVAL 1 MONTH AS DATE), seg_end FROM pay
-  WHERE plan_name <> 'pro annual' AND CAST(pay_date + INTERVAL 1 MONTH AS DATE) < seg_end
-), o AS (
-  SELECT *, LAG(plan_id) OVER w AS prev_plan, LAG(price) OVER w AS prev_price,
-         RANK() OVER (PARTITION BY customer_id ORDER BY pay_date) AS payment_order
-  FROM pay WINDOW w AS (PARTITION BY customer_id ORDER BY pay_date, plan_id)
-)
-SELECT customer_id, plan_id, plan_name, pay_date AS start_date,
-       CAST(CASE WHEN plan_id IN (2, 3) AND prev_plan = 1 THEN price - prev_price ELSE price END AS DECIMAL(10,2)) AS amount,
-       CAST(payment_order AS BIGINT) AS payment_order
-FROM o
-"""
-
-
-PAYMENTS_SQL = _payments_sql(stop_at_churn=False)
-PAYMENTS_UNTIL_CHURN_SQL = _payments_sql(stop_at_churn=True)
-
-MONTHLY_REVENUE_SQL = f"""
-SELECT CAST(DATE_TRUNC('month', start_date) AS DATE) AS month, plan_name, COUNT(*) AS payments,
-       CAST(SUM(amount) AS DECIMAL(20,2)) AS revenue
-FROM ({PAYMENTS_SQL}) p GROUP BY 1, 2
-"""
-
-
 def run_payments_until_churn(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return payments(t.subscriptions, t.plans, stop_at_churn=True)
@@ -190,18 +150,6 @@ def cohort_revenue(subs: DataFrame, plans: DataFrame, year: int = 2020) -> DataF
     )
 
 
-COHORT_REVENUE_SQL = f"""
-WITH c AS (
-  SELECT customer_id, CAST(DATE_TRUNC('month', MIN(start_date)) AS DATE) AS cohort_month
-  FROM subscriptions WHERE plan_id = 0 AND start_date IS NOT NULL GROUP BY customer_id
-)
-SELECT c.cohort_month, CAST(DATE_TRUNC('month', p.start_date) AS DATE) AS month, COUNT(*) AS payments,
-       CAST(SUM(p.amount) AS DECIMAL(20,2)) AS revenue
-FROM ({PAYMENTS_SQL}) p JOIN c ON p.customer_id = c.customer_id
-GROUP BY 1, 2
-"""
-
-
 def run_cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return cohort_revenue(t.subscriptions, t.plans)

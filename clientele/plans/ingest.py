@@ -1,11 +1,10 @@
 """Ingestion: read raw rows with their declared schema, validate, quarantine, store.
 
-Each job splits its input in one pass into valid rows (written as the clean table) and
+Each job splits its input into valid rows (written as the clean table) and
 invalid rows (written, as stored, with a ``reason`` column to a quarantine table).  The
 reason is the first failed check in a fixed order.  Dimension lookups (menu, regions,
-plans) are small joins done map-side.  Both outputs are versioned tables: a rerun
-commits a new current version, so a job stopped midway and started again leaves
-exactly one current copy of each table, and no earlier file is removed.
+plans) are small joins done map-side.  A rerun
+replaces both tables, so a job stopped midway and started again leaves each row once.
 """
 
 from __future__ import annotations
@@ -18,14 +17,14 @@ from pyspark.sql import functions as F
 from clientele.sources.sinks import read_current, replace_table
 from clientele.sources.tables import Tables
 
-# Unicode white space at either end of a value; U+00A0 (no-break space) is white space,
-# U+200B (zero-width space) is not.
-_EDGE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
+# Characters with Unicode's White_Space property.  U+00A0 (no-break space) has it,
+# U+200B (zero-width space) has not.
+_WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def normalise_type(c: Column) -> Column:
     """Trim Unicode white space at both ends and lower-case."""
-    return F.lower(F.regexp_replace(c, _EDGE_SPACE, ""))
+    return F.lower(F.btrim(c, F.lit(_WHITE_SPACE)))
 
 
 def _split(df: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
@@ -117,8 +116,8 @@ GROUP BY s.customer_id, s.plan_id, s.start_date
 
 def _store(spark: SparkSession, valid: DataFrame, bad: DataFrame, out: str, name: str) -> DataFrame:
     clean = os.path.join(out, name)
-    replace_table(valid, clean)
     replace_table(bad, os.path.join(out, f"{name}_quarantine"))
+    replace_table(valid, clean)
     return read_current(spark, clean)
 
 

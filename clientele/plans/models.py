@@ -22,6 +22,7 @@ from pyspark.sql.window import Window
 
 from clientele.operators.indexing import dense_index
 from clientele.plans.ledger import customer_statement
+from clientele.session import checkpointed
 from clientele.sources.tables import Tables
 
 LEDGER_KINDS = ("deposits", "purchases", "withdrawals")
@@ -62,7 +63,7 @@ def customer_segments(transactions: DataFrame, k: int = 4, seed: int = 7) -> Dat
     cols = [f"_{x}" for x in LEDGER_KINDS] + ["_other", "_months", "_balance"]
     # KMeans passes over its input once per iteration: a reliable checkpoint (in the
     # cluster's checkpoint folder) keeps it from recomputing the statements each time.
-    vec = VectorAssembler(inputCols=cols, outputCol="_raw").transform(feats).checkpoint()
+    vec = checkpointed(VectorAssembler(inputCols=cols, outputCol="_raw").transform(feats))
     scaled = StandardScaler(inputCol="_raw", outputCol="_f", withMean=True, withStd=True).fit(vec).transform(vec)
     model = KMeans(k=k, seed=seed, featuresCol="_f", predictionCol="segment", maxIter=50).fit(scaled)
     return model.transform(scaled).select(
@@ -97,28 +98,33 @@ def _lag_features(st: DataFrame) -> DataFrame:
     return st.select("customer_id", "month", *cols)
 
 
+def _to_last_month(st: DataFrame) -> DataFrame:
+    """A statement's months and totals, with zeros from an account's last month to the ledger's."""
+    end = st.agg(F.max("month")).first()[0]
+    idle = st.groupBy("customer_id").agg(F.max("month").alias("last")).where(F.col("last") < F.lit(end))
+    months = F.explode(F.expr("sequence(add_months(last, 1), date'%s', interval 1 month)" % (end or "2000-01-01")))
+    zeros = idle.select("customer_id", months.alias("month"), *[F.lit(0).cast("long").alias(x) for x in LEDGER_KINDS])
+    return st.select("customer_id", "month", *LEDGER_KINDS).unionByName(zeros)
+
+
 def spend_forecast(transactions: DataFrame) -> DataFrame:
     """Forecast each account's deposits, purchases and withdrawals for the month after
-    its last month of activity.
+    the ledger's last one.  Months without rows count as zeros, up to the ledger's last.
 
     For each kind a linear regression is trained over all account-months that have a
     following month, from the month's value, the two before it, the mean to date and
-    the history length; the forecast applies it to each account's last month and is
+    the history length; the forecast applies it to the ledger's last month and is
     floored at 0.
     """
-    feats = _lag_features(customer_statement(transactions)).checkpoint()
+    feats = checkpointed(_lag_features(_to_last_month(customer_statement(transactions))))
     last = feats.where(F.col(f"{LEDGER_KINDS[0]}_next").isNull())
-    out = last.select("customer_id", F.add_months("month", 1).alias("month"))
     for x in LEDGER_KINDS:
         inputs = [f"{x}_0", f"{x}_1", f"{x}_2", f"{x}_mean", "n"]
         asm = VectorAssembler(inputCols=inputs, outputCol="_f")
         train = asm.transform(feats.where(F.col(f"{x}_next").isNotNull()))
         model = LinearRegression(featuresCol="_f", labelCol=f"{x}_next", predictionCol="_p", regParam=0.01).fit(train)
-        pred = model.transform(asm.transform(last)).select(
-            "customer_id", F.greatest(F.col("_p"), F.lit(0.0)).alias(x)
-        )
-        out = out.join(pred, "customer_id")
-    return out
+        last = model.transform(asm.transform(last)).withColumn(x, F.greatest("_p", F.lit(0.0))).drop("_f", "_p")
+    return last.select("customer_id", F.add_months("month", 1).alias("month"), *LEDGER_KINDS)
 
 
 # ---------------------------------------------------------------------------------
@@ -139,7 +145,7 @@ def next_item_model(purchases: DataFrame, menu: DataFrame, k: int = 5, rank: int
     counts = known.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).cast("float").alias("n"))
     users = dense_index(counts, "customer_id", "u")
     items = dense_index(counts, "product_id", "i")
-    ratings = counts.join(users, "customer_id").join(items, "product_id").checkpoint()
+    ratings = checkpointed(counts.join(users, "customer_id").join(items, "product_id"))
     als = ALS(
         userCol="u", itemCol="i", ratingCol="n", implicitPrefs=True, rank=rank, maxIter=10,
         regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop", nonnegative=True,
@@ -147,8 +153,8 @@ def next_item_model(purchases: DataFrame, menu: DataFrame, k: int = 5, rank: int
     model = als.fit(ratings)
     recs = model.recommendForAllUsers(k).select("u", F.posexplode("recommendations").alias("pos", "r"))
     return (
-        recs.join(users, "u")
-        .join(items.withColumnRenamed("i", "_i"), F.col("r.i") == F.col("_i"))
+        recs.join(ratings.select("customer_id", "u").distinct(), "u")
+        .join(ratings.select("product_id", F.col("i").alias("_i")).distinct(), F.col("r.i") == F.col("_i"))
         .join(menu.select("product_id", "product_name"), "product_id", "left")
         .select(
             "customer_id", "product_id", "product_name",
@@ -198,7 +204,7 @@ def churn_model(subs: DataFrame, plans: DataFrame | None = None, horizon_months:
     on ``as_of``.  The latest date is the only value brought to Spark's driver.
     """
     if as_of is None:
-        as_of = subs.agg(F.max("start_date")).first()[0]
+        as_of = subs.agg(F.max("start_date")).first()[0] or _dt.date(1970, 1, 1)
     if not isinstance(as_of, _dt.date):
         as_of = _dt.date.fromisoformat(str(as_of))
     train_at = (
@@ -212,7 +218,7 @@ def churn_model(subs: DataFrame, plans: DataFrame | None = None, horizon_months:
         .distinct()
         .withColumn("label", F.lit(1.0))
     )
-    train = _churn_features(subs, train_at).join(churned, "customer_id", "left").fillna(0.0, ["label"]).checkpoint()
+    train = checkpointed(_churn_features(subs, train_at).join(churned, "customer_id", "left").fillna(0.0, ["label"]))
     asm = VectorAssembler(inputCols=_CHURN_INPUTS, outputCol="_f")
     model = LogisticRegression(featuresCol="_f", labelCol="label", regParam=0.01, maxIter=100).fit(asm.transform(train))
     scored = model.transform(asm.transform(_churn_features(subs, as_of)))

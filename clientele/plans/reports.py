@@ -1,9 +1,9 @@
 """Case reports: run every analysis of a business with its default parameters and
 store each result as its own table in one output folder.
 
-Each table is a versioned table whose current version a rerun replaces, so a report
-stopped midway and started again leaves the same tables, none doubled.  The returned DataFrame lists each analysis
-with the number of rows stored.
+A rerun replaces each table, so a report stopped midway and started again leaves the same
+tables, none doubled.  The returned DataFrame lists each analysis with the number of rows
+stored.
 """
 
 from __future__ import annotations
@@ -98,21 +98,7 @@ def _counts_sql(parts: dict[str, str]) -> str:
     )
 
 
-# Row counts each report stores, stated from the SQL of its analyses.
-LOYALTY_REPORT_SQL = _counts_sql({
-    "loyalty_total_spend": loyalty.TOTAL_SPEND_SQL,
-    "loyalty_visit_count": loyalty.VISIT_COUNT_SQL,
-    "loyalty_visit_days": loyalty.VISIT_DAYS_SQL,
-    "loyalty_first_items": loyalty.FIRST_ITEMS_SQL,
-    "loyalty_top_item": loyalty.TOP_ITEM_SQL,
-    "loyalty_favourite_items": loyalty.FAVOURITE_ITEMS_SQL,
-    "loyalty_first_after_join": loyalty.FIRST_AFTER_JOIN_SQL,
-    "loyalty_last_before_join": loyalty.LAST_BEFORE_JOIN_SQL,
-    "loyalty_pre_join_spend": loyalty.PRE_JOIN_SPEND_SQL,
-    "loyalty_points": loyalty.POINTS_SQL,
-    "loyalty_promo_points": loyalty.PROMO_POINTS_SQL,
-})
-
+# Row counts the ledger report stores, stated from the SQL of its analyses.
 LEDGER_REPORT_SQL = _counts_sql({
     "nodes_unique_nodes": nodes.UNIQUE_NODES_SQL,
     "nodes_rows_per_region": nodes.ROWS_PER_REGION_SQL,
@@ -124,19 +110,3 @@ LEDGER_REPORT_SQL = _counts_sql({
     "ledger_monthly_active": ledger.MONTHLY_ACTIVE_SQL,
     "ledger_closing_balance": ledger.CLOSING_BALANCE_SQL,
 })
-
-SUBSCRIPTIONS_REPORT_SQL = _counts_sql({
-    "subs_journeys": subs.JOURNEYS_SQL,
-    "subs_customer_count": subs.CUSTOMER_COUNT_SQL,
-    "subs_trials_by_month": subs.TRIALS_BY_MONTH_SQL,
-    "subs_events_after_year": subs.EVENTS_AFTER_YEAR_SQL,
-    "subs_churn_rate": subs.CHURN_RATE_SQL,
-    "subs_post_trial_churn": subs.POST_TRIAL_CHURN_SQL,
-    "subs_post_trial_plans": subs.POST_TRIAL_PLANS_SQL,
-    "subs_plan_snapshot": subs.PLAN_SNAPSHOT_SQL,
-    "subs_annual_upgrades": subs.ANNUAL_UPGRADES_SQL,
-    "subs_avg_days_to_annual": subs.AVG_DAYS_TO_ANNUAL_SQL,
-    "subs_days_to_annual_buckets": subs.DAYS_TO_ANNUAL_BUCKETS_SQL,
-    "subs_downgrades": subs.DOWNGRADES_SQL,
-    "subs_payments": billing.PAYMENTS_SQL,
-})

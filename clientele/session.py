@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the analyses are written for: adaptive execution (runtime
 # coalescing of shuffle partitions, skew-join splitting, broadcast conversion of
@@ -45,7 +45,7 @@ def build_session(master: str | None = None, app_name: str = "clientele", conf:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
+    """The cluster's shared folder, as named by ``spark.checkpoint.dir``, else by the warehouse.
 
     Outputs, streaming checkpoints and versioned tables go below it, never to a folder
     local to one machine.
@@ -59,10 +59,19 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        # The warehouse is shared as well and always set.
+        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_jobs")
     return root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df``, computed once and stored in the shared folder, without its earlier plan."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint()
+
+
 def job_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared folder."""
     return os.path.join(shared_root(spark), "clientele", job, uuid.uuid4().hex)

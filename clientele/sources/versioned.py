@@ -43,6 +43,7 @@ _LOG_SCHEMA = T.StructType([
 ])
 
 BUCKET = "_bucket"
+_COUNTS = "_counts"
 _BUCKET_SCHEMA = T.StructType([T.StructField(BUCKET, T.IntegerType())])
 
 
@@ -74,12 +75,20 @@ class VersionedTable:
         self.root = root
         self.parts = parts
         self.bucketed = bucketed or {}
+        self._counts: dict[str, int] = {}
 
     def bucket_of(self, part: str):
         """The bucket expression of a bucketed part's key column."""
         key, n = self.bucketed[part]
+        n = self._stored_counts().get(part) or n
         return F.pmod(F.xxhash64(F.col(key)), F.lit(n)).cast("int")
 
+    def _stored_counts(self) -> dict[str, int]:
+        """Bucket counts the table was first written with; they hold for good."""
+        if not self._counts and (head := self.head()) is not None and head.layout:
+            self._counts = json.loads(head.layout).get(_COUNTS, {})
+        return self._counts
+
     def touched(self, part: str, changed: DataFrame) -> list[int]:
         """Buckets holding the keys of ``changed`` (at most the bucket count)."""
         return sorted(r[0] for r in changed.select(self.bucket_of(part).alias("b")).distinct().collect())
@@ -87,7 +96,9 @@ class VersionedTable:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_LOG_SCHEMA).parquet(os.path.join(self.root, "_commits"))
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise  # an unreadable log is not an empty one
             return None
 
     def head(self) -> Commit | None:
@@ -136,6 +147,8 @@ class VersionedTable:
         """
         folder = f"v={int(version):020d}-{uuid.uuid4().hex[:12]}"
         layout = {}
+        if self.bucketed:
+            layout[_COUNTS] = {p: self._stored_counts().get(p) or n for p, (_, n) in self.bucketed.items()}
         for name, df in parts.items():
             schema = self.parts[name]
             out = df if schema is None else df.select([f.name for f in schema.fields])

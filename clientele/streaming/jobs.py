@@ -30,13 +30,16 @@ from clientele.sources.versioned import VersionedTable, is_done
 
 
 # Hash buckets of the per-customer result tables: a micro-batch rewrites only the
-# buckets its customers fall in, and each bucket is written by one task.  Size it like
+# buckets its customers fall in, and each bucket is written by one task.  The count is
+# stored with a table and holds for it from then on.  Size it like
 # a shuffle partition count for the table's full size (for example 1024 for a table of
 # a billion rows); the default suits tables of a few million rows.
 KEY_BUCKETS = 16
+# Files that one micro-batch takes at most, so that a full landing folder is read in parts.
+FILES_PER_BATCH = 1000
 
 
-def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files at ``source`` (a folder or a glob) with ``table``'s schema."""
     reader = spark.readStream.schema(schema_of(table))
     if max_files_per_trigger:
@@ -45,9 +48,16 @@ def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trig
 
 
 def _run(stream: DataFrame, mode: str, sink, checkpoint: str) -> None:
+    def once(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # the sink reads a batch several times
+        try:
+            sink(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     q = (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(sink)
+        .foreachBatch(once)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -83,7 +93,7 @@ def stream_points(
     bonus_id: int = 1,
     rate: int = 10,
     multiplier: int = 2,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
     buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
     """Reward points per card id, kept up to date as purchases arrive.
@@ -127,7 +137,7 @@ def stream_closing_balance(
     source: str,
     out: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
     buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
     """Monthly net and closing balance per account, maintained as ledger rows arrive.
@@ -192,7 +202,7 @@ def stream_monthly_active(
     checkpoint: str,
     allowance_days: int = 15,
     flush: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
     buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
     """Per calendar month, accounts with more than one deposit and exactly one purchase
@@ -288,7 +298,7 @@ def stream_churn_events(
     plans: DataFrame,
     out: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
     buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
     """Churn events, each with the plan the subscriber left, revised as late rows arrive.
@@ -354,31 +364,33 @@ def merge_current_plans(
     Only rows of a known plan with a start date apply.  A batch keeps, per subscriber,
     the later of the stored row and the batch's latest row by (start_date, plan_id),
     so an older late row changes nothing and the result does not depend on batch
-    boundaries.  Batches already committed are skipped, so a restart resumes after
-    the last applied batch and applying a batch twice changes nothing.
+    boundaries.  The latest load time applied is stored with the table.  A restart takes
+    up the load period it lies in once more, as rows may have arrived since; applying a
+    row twice changes nothing.
 
     The applicable rows are first staged once, partitioned by load batch, so each
     batch reads only its own partition instead of scanning the source again.  The list
     of batch keys (one per load period) is the only thing brought to Spark's driver.
     """
-    valid = subs.where(F.col("start_date").isNotNull()).join(plans.select("plan_id", "plan_name"), "plan_id", "inner")
+    store = VersionedTable(spark, out, {"current": CURRENT_PLAN_SCHEMA})
+    done = store.head()
+    rows = subs.where(F.col("start_date").isNotNull())
+    if done is not None and done.clock is not None:
+        rows = rows.where(F.col("loaded_at") >= F.date_trunc(batch_unit, F.lit(done.clock)).cast("timestamp_ntz"))
+    valid = rows.join(plans.select("plan_id", "plan_name"), "plan_id", "inner")
     unit_start = F.date_trunc(batch_unit, F.col("loaded_at")).cast("timestamp_ntz")
     # A fresh staging folder per run: earlier runs' files are never touched.
     staging = os.path.join(out, f"_staged-{uuid.uuid4().hex[:12]}")
     staged = valid.select(
-        *CURRENT_PLAN_SCHEMA.names, F.date_format(unit_start, "yyyyMMddHHmmss").cast("long").alias("batch")
-    )
+        *CURRENT_PLAN_SCHEMA.names, "loaded_at", F.date_format(unit_start, "yyyyMMddHHmmss").cast("long").alias("batch")
+    ).repartition("batch", F.pmod(F.xxhash64("customer_id"), F.lit(8)))
     staged.write.mode("errorifexists").partitionBy("batch").parquet(staging)
-    batches = spark.read.parquet(staging)
-    keys = [r[0] for r in batches.select("batch").distinct().orderBy("batch").collect()]
-    store = VersionedTable(spark, out, {"current": CURRENT_PLAN_SCHEMA})
-    done = store.head()
-    for version in keys:
-        if is_done(done, version):
-            continue
-        batch = batches.where(F.col("batch") == F.lit(version)).select(*CURRENT_PLAN_SCHEMA.names)
+    batches = spark.read.schema(staged.schema).parquet(staging)
+    keys = batches.groupBy("batch").agg(F.max("loaded_at").alias("clock")).orderBy("batch").collect()
+    for key in keys:
+        batch = batches.where(F.col("batch") == F.lit(key["batch"])).select(*CURRENT_PLAN_SCHEMA.names)
         merged = _latest_per_customer(store.read("current", done).unionByName(batch))
-        done = store.commit(version, {"current": merged})
+        done = store.commit(done.version + 1 if done else 1, {"current": merged}, key["clock"])
     return store.read("current", done)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clientele.plans import billing, ingest, ledger, loyalty, nodes, reports
 from clientele.plans import subscriptions as subs
-from clientele.sources.sinks import read_current
+from clientele.sources.sinks import read_current, replace_table
 from clientele.sources.tables import Tables
 from tests.conftest import duck_for
 
@@ -46,13 +46,15 @@ def test_ingest_subscriptions_keeps_each_change_once(spark, root, scratch):
 
 def test_stored_jobs_rerun_without_doubling(spark, root, scratch):
     out = os.path.join(scratch, "statement")
-    first = ledger.store_customer_statement(spark, root, out)
-    rows = first.count()
-    again = ledger.store_customer_statement(spark, root, out)
-    assert again.count() == rows and again.exceptAll(first).count() == 0
-    # The earlier version's files are left in place; the current one is the new one.
-    versions = [f for f in os.listdir(out) if f.startswith("v=")]
-    assert len(versions) == 2
+    first = sorted(map(tuple, ledger.store_customer_statement(spark, root, out).collect()))
+    ledger.store_customer_statement(spark, root, out)
+    assert sorted(map(tuple, spark.read.parquet(out).collect())) == first  # as any reader sees it
+
+
+def test_replacing_refuses_foreign_files(spark, scratch):
+    spark.range(3).write.parquet(os.path.join(scratch, "other"))
+    with pytest.raises(FileExistsError):
+        replace_table(spark.range(1), os.path.join(scratch, "other"))
 
 
 def test_payments_table_must_be_new(spark, root, scratch):
