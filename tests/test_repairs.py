@@ -6,11 +6,11 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import types as T
 
 from clientele.plans import ingest, models, nodes
 from clientele.sources.versioned import VersionedTable
 from clientele.streaming import jobs
-from pyspark.sql import types as T
 
 PLANS = [(0, "trial", None), (1, "basic monthly", None), (4, "churn", None)]
 
@@ -65,7 +65,7 @@ def test_forecast_is_for_the_month_after_the_ledger(spark):
 
 
 def test_types_are_trimmed_and_checked_in_order(spark):
-    made_up = [(" Deposit ", 5), ("​deposit", 5), (None, None), ("purchase", None), ("fee", 0), ("withdrawal", 0)]
+    made_up = [("\xa0Deposit ", 5), ("\u200bdeposit", 5), (None, None), ("purchase", None), ("fee", 0), ("withdrawal", 0)]
     rows = spark.createDataFrame(made_up, "txn_type string, txn_amount long")
     valid, bad = ingest.check_transactions(rows)
     assert [tuple(r) for r in valid.collect()] == [("deposit", 5)]
