@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.llm.common import read_rows
+from clientele.session import job_dir
 
 #: Words of a block; a passage is two neighbouring blocks.
 BLOCK = 32
@@ -34,7 +35,8 @@ COSINE, COVERED, ANSWERED = 0.35, 0.7, 0.5
 ANSWER = 0.25
 #: Bytes of benchmark text that tasks can hold; a larger benchmark is refused.
 BENCHMARK_BYTES = 64 << 20
-DOCS_AT_ONCE = 256
+#: What a task holds in memory at once.
+DOCS_AT_ONCE, WORDS_AT_ONCE, PASSAGES_AT_ONCE = 256, 1 << 16, 1 << 13
 EDGES = re.compile(rb"^[^\w\x80-\xff]+|[^\w\x80-\xff]+$")
 
 
@@ -50,16 +52,6 @@ class Items:
     latent: np.ndarray | None = None  # terms x directions, weighted
     vectors: np.ndarray | None = None  # items x directions, of length 1
 
-    def blocks(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Term of every word (-1: none), block of every word, and the first word of each text."""
-        cut = [t.lower().split() for t in texts]
-        sizes = np.array([len(c) for c in cut], np.int64)
-        terms = np.fromiter(map(self.terms.get, chain.from_iterable(cut), repeat(-1)), np.int64, sizes.sum())
-        starts = np.cumsum(sizes) - sizes
-        first = np.cumsum(-(-sizes // BLOCK)) + np.arange(len(sizes))  # a gap between texts
-        first = np.concatenate([[0], first[:-1] + 1]) if len(sizes) else first
-        return terms, np.repeat(first, sizes) + (np.arange(len(terms)) - np.repeat(starts, sizes)) // BLOCK, starts
-
 
 def read_items(benchmark: DataFrame, key: str, text: str) -> Items:
     """The items with a text; the others can't be found."""
@@ -71,37 +63,74 @@ def read_items(benchmark: DataFrame, key: str, text: str) -> Items:
     ids, words = [], []
     for row in sorted(rows.collect(), key=lambda r: (r["id"], r["text"])):
         own = [EDGES.sub(b"", w) or w for w in row["text"].encode().lower().split()]
-        ids.append(row["id"])
-        words.append([terms.setdefault(w, len(terms)) for w in own])
+        if own:
+            ids.append(row["id"])
+            words.append([terms.setdefault(w, len(terms)) for w in own])
     spelled = {w + mark: i for w, i in terms.items() for mark in (b".", b",", b"!", b"?", b";", b":")} | terms
     return Items(ids, words, spelled, len(terms))
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes]]]:
+def number_words(docs: DataFrame, key: str, text: str, items: Items) -> DataFrame:
+    """(``key``, ``terms``): the number of every word's term, -1 for words of no item.
+
+    Texts are cut into words once; the rows are stored in the shared folder for all later passes.
+    """
+    terms = items.terms
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, DOCS_AT_ONCE):
+                part = batch.slice(i, DOCS_AT_ONCE)
+                cut = [t.lower().split() if t else () for t in part.column(1).to_pylist()]
+                ends = np.cumsum([0, *map(len, cut)])
+                found = np.fromiter(map(terms.get, chain.from_iterable(cut), repeat(-1)), np.int32, ends[-1])
+                rows = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found))
+                yield pa.RecordBatch.from_arrays([part.column(0), rows], names=[key, "terms"])
+
+    rows = docs.select(key, F.col(text).cast("binary").alias("text"))
+    path = job_dir(docs.sparkSession, "leaks")
+    rows.mapInArrow(numbered, f"`{key}` {docs.schema[key].dataType.simpleString()}, terms array<int>").write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """Keys, terms of all words, block of every word, and where each text starts; a few texts at a time."""
     for batch in batches:
         for i in range(0, batch.num_rows, DOCS_AT_ONCE):
             part = batch.slice(i, DOCS_AT_ONCE)
-            yield part.column(0).to_pylist(), [t or b"" for t in part.column(1).to_pylist()]
+            sizes = part.column(1).value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+            starts = np.cumsum(sizes) - sizes
+            first = np.cumsum(-(-sizes // BLOCK) + 1)  # a gap between texts
+            first = np.concatenate([[0], first[:-1]])
+            block = np.repeat(first, sizes) + (np.arange(sizes.sum()) - np.repeat(starts, sizes)) // BLOCK
+            yield part.column(0), part.column(1).flatten().to_numpy(), block, starts
 
 
-def _sums(values: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sums of the rows of ``values`` by ``owner``, which is sorted, and each sum's owner."""
+def _sums(values: np.ndarray, rows: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each run of equal ``owner``, the sum of ``values`` at its ``rows``; and the runs' owners."""
     at = np.nonzero(np.diff(owner, prepend=-1))[0]
-    return np.add.reduceat(values, at, axis=0), owner[at]
+    out = np.empty((len(at), values.shape[1]), values.dtype)
+    done = 0
+    while done < len(at):  # a slice of the runs at a time, so that very long texts fit in memory
+        end = max(done + 1, int(np.searchsorted(at, at[done] + WORDS_AT_ONCE)))
+        last = at[end] if end < len(at) else len(rows)
+        out[done:end] = np.add.reduceat(values[rows[at[done] : last]], at[done:end] - at[done], axis=0)
+        done = end
+    return out, owner[at]
 
 
-def fit_latent(docs: DataFrame, items: Items) -> None:
-    """Weigh the items' terms and span the latent space by all blocks of ``docs``."""
+def fit_latent(texts: DataFrame, items: Items) -> None:
+    """Weigh the items' terms and span the latent space by all blocks of ``texts``, words as numbers."""
+    texts = texts.select(F.lit(0), "terms")
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(items.n + 1, np.int64)
-        for _, texts in _slices(batches):
-            terms, block, _ = items.blocks(texts)
+        for _, terms, block, _ in _texts(batches):
             counts[-1] += np.count_nonzero(np.diff(block, prepend=-1))
             counts[:-1] += np.bincount(terms[terms >= 0], minlength=items.n)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(items.n + 1)), pa.array(counts)], names=["term", "n"])
 
-    found = docs.mapInArrow(frequencies, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    found = texts.mapInArrow(frequencies, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(items.n + 1)
     counts[found["term"].to_numpy()] = found["n"].to_numpy()
     blocks = max(1.0, counts[-1])
@@ -114,21 +143,20 @@ def fit_latent(docs: DataFrame, items: Items) -> None:
 
     def multiplied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = np.zeros((items.n, width))
-        for _, texts in _slices(batches):
-            terms, block, _ = items.blocks(texts)
+        for _, terms, block, _ in _texts(batches):
             telling = (terms >= 0) & (items.weight[terms] > 0)
             terms, block = terms[telling], block[telling]
             if len(terms):
-                sums, owner = _sums(weighted[terms], block)
+                sums, owner = _sums(weighted, terms, block)
                 order = np.argsort(terms, kind="stable")
-                back, term = _sums(sums[np.searchsorted(owner, block[order])], terms[order])
+                back, term = _sums(sums, np.searchsorted(owner, block[order]), terms[order])
                 out[term] += back * items.weight[term][:, None]
         used = np.nonzero(out.any(axis=1))[0]
         rows = pa.ListArray.from_arrays(pa.array(np.arange(0, len(used) * width + 1, width), pa.int32()), pa.array(out[used].ravel()))
         yield pa.RecordBatch.from_arrays([pa.array(used), rows], names=["term", "row"])
 
     sums = [F.sum(F.get("row", F.lit(i))).alias(f"c{i}") for i in range(width)]
-    found = docs.mapInArrow(multiplied, "term bigint, row array<double>").groupBy("term").agg(*sums).toArrow()
+    found = texts.mapInArrow(multiplied, "term bigint, row array<double>").groupBy("term").agg(*sums).toArrow()
     image = np.zeros((items.n, width))  # the passages' term products, applied to random directions
     image[found["term"].to_numpy()] = np.stack([found[f"c{i}"].to_numpy() for i in range(width)], axis=1) if width else 0
     core = start.T.astype(float) @ image
@@ -154,53 +182,68 @@ def common_words(item: list[int], text: list[int]) -> int:
     return len(item) - open_.bit_count()
 
 
+def candidates(items: Items, terms: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Blocks, in order, and the items that these or the passages starting there resemble."""
+    telling = (terms >= 0) & (items.weight[terms] > 0)
+    if not telling.any():
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    sums, owner = _sums(items.latent, terms[telling], block[telling])
+    paired = np.nonzero(np.diff(owner) == 1)[0]
+    found = []
+    for rows, nexts in ((np.arange(len(owner)), None), (paired, paired + 1)):
+        for i in range(0, len(rows), PASSAGES_AT_ONCE):
+            at = rows[i : i + PASSAGES_AT_ONCE]
+            vectors = sums[at] if nexts is None else sums[at] + sums[nexts[i : i + PASSAGES_AT_ONCE]]
+            vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+            row, item = np.nonzero(vectors @ items.vectors.T >= COSINE)
+            found.append(owner[at[row]] * len(items.ids) + item)
+    return np.divmod(np.unique(np.concatenate(found)), len(items.ids))
+
+
 def find_leaks(docs: DataFrame, key: str, text: str, benchmark: DataFrame, item_key: str, item_text: str) -> DataFrame:
     """``key``, ``item_id`` and ``covered`` for every benchmark item that a document holds.
 
     covered: the share of the item's words that the passage has in the same order.  Null
-    and empty texts hold nothing, and a benchmark without texts is found nowhere.
+    and empty texts hold nothing, and a benchmark without texts is found nowhere.  Items of
+    more than about 500 words resemble no single passage; give them in parts.
     """
-    kind = docs.schema[key].dataType.simpleString()
-    schema = f"`{key}` {kind}, item_id bigint, covered double"
-    rows = docs.select(key, F.col(text).cast("binary").alias("text"))
+    schema = f"`{key}` {docs.schema[key].dataType.simpleString()}, item_id bigint, covered double"
     items = read_items(benchmark, item_key, item_text)
     if not items.ids:
         return docs.sparkSession.createDataFrame([], schema)
-    fit_latent(rows, items)
+    texts = number_words(docs, key, text, items)
+    fit_latent(texts, items)
+    items.terms = {}  # the search needs numbers only
 
     distinct = [frozenset(w) for w in items.words]
+    needed = [len(own) - (1 - COVERED) * len(w) for own, w in zip(distinct, items.words)]
+    margins = np.array([max(2, -(-len(w) // BLOCK)) * BLOCK for w in items.words])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, texts in _slices(batches):
-            terms, block, starts = items.blocks(texts)
-            telling = (terms >= 0) & (items.weight[terms] > 0)
+        for keys, terms, block, starts in _texts(batches):
+            place, item = candidates(items, terms, block)
+            word = np.searchsorted(block, place)
+            doc = np.searchsorted(starts, word, "right") - 1
+            low = np.maximum(starts[doc], word - margins[item])
+            high = np.minimum(np.append(starts, len(terms))[doc + 1], word + 2 * BLOCK + margins[item])
             best: dict[tuple[int, int], float] = {}
-            if telling.any():
-                sums, owner = _sums(items.latent[terms[telling]], block[telling])
-                after = np.searchsorted(owner, owner + 1)
-                paired = np.where((after < len(owner)) & (owner[np.minimum(after, len(owner) - 1)] == owner + 1), np.minimum(after, len(owner) - 1), -1)
-                passages = np.concatenate([sums, (sums + sums[paired])[paired >= 0]])
-                places = np.concatenate([owner, owner[paired >= 0]])
-                passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-12)
-                at, item = np.nonzero(passages @ items.vectors.T >= COSINE)
-                for place, i in {*zip(places[at].tolist(), item.tolist())}:
-                    word = int(np.searchsorted(block, place))
-                    d = int(np.searchsorted(starts, word, "right")) - 1
-                    end = starts[d + 1] if d + 1 < len(starts) else len(terms)
-                    near = terms[max(starts[d], word - 2 * BLOCK) : min(end, word + 4 * BLOCK)].tolist()
-                    words = items.words[i]
-                    if len(distinct[i].intersection(near)) < len(distinct[i]) - (1 - COVERED) * len(words):
-                        continue  # too many of its words are missing, in whatever order
-                    covered = common_words(words, near) / len(words)
-                    answer = words[-max(1, round(ANSWER * len(words))) :]
-                    if covered >= COVERED and common_words(answer, near) >= ANSWERED * len(answer):
-                        best[d, i] = max(covered, best.get((d, i), 0))
-            found = [(keys[d], items.ids[i], c) for (d, i), c in sorted(best.items())]
-            columns = zip(*found) if found else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (key_type, pa.int64(), pa.float64()))], names=[key, "item_id", "covered"])
-
-    key_type = pa.string() if kind == "string" else pa.int64() if kind == "bigint" else pa.int32()
-    return rows.mapInArrow(search, schema)
+            last, near, seen = None, [], set()
+            for i, d, *around in zip(item.tolist(), doc.tolist(), low.tolist(), high.tolist()):
+                if around != last:
+                    last, near = around, terms[around[0] : around[1]].tolist()
+                    seen = set(near)
+                if len(distinct[i] & seen) < needed[i]:
+                    continue  # too many of its words are missing, in whatever order
+                words = items.words[i]
+                covered = common_words(words, near) / len(words)
+                answer = words[-max(1, round(ANSWER * len(words))) :]
+                if covered >= COVERED and common_words(answer, near) >= ANSWERED * len(answer):
+                    best[d, i] = max(covered, best.get((d, i), 0))
+            at = sorted(best)
+            columns = [keys.take(pa.array([d for d, _ in at], pa.int64())), pa.array([items.ids[i] for _, i in at], pa.int64()), pa.array([best[x] for x in at], pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, names=[key, "item_id", "covered"])
+
+    return texts.mapInArrow(search, schema)
 
 
 def drop_leaks(docs: DataFrame, key: str, text: str, benchmark: DataFrame, item_key: str, item_text: str) -> DataFrame:
