@@ -20,6 +20,11 @@ def month_name_upper(d: Column) -> Column:
     return F.rpad(F.upper(F.date_format(d, "MMMM")), MONTH_NAME_WIDTH, " ")
 
 
+def date_in_month(number: Column) -> Column:
+    """A date in month ``number`` (1 to 12) of some year, to name months after grouping by number."""
+    return F.make_date(F.lit(2000), number, F.lit(1))
+
+
 def month_start(d: Column) -> Column:
     """First day of the month of ``d``, as a date."""
     return F.trunc(d, "month")

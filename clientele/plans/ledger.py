@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from clientele.functions.dates import month_name_lower, month_start
+from clientele.functions.dates import date_in_month, month_name_lower, month_start
 from clientele.functions.ledger import signed_amount
 from clientele.functions.numeric import exact_pct
 from clientele.operators.periods import fill_periods, running_balance, running_total
@@ -76,7 +76,8 @@ def _active(transactions: DataFrame, month) -> DataFrame:
 def monthly_active(transactions: DataFrame) -> DataFrame:
     """Accounts per month name (years merged) with more than one deposit and exactly
     one purchase or exactly one withdrawal; largest first."""
-    return _active(transactions, month_name_lower(F.col("txn_date"))).orderBy(
+    active = _active(transactions, F.month("txn_date"))
+    return active.withColumn("month", month_name_lower(date_in_month(F.col("month")))).orderBy(
         F.col("customer_count").desc(), "month"
     )
 
@@ -120,13 +121,13 @@ def closing_balance(transactions: DataFrame) -> DataFrame:
     only when all its rows are of one type and have NULL amounts.
     """
     zero = F.lit(0)
-    per = transactions.groupBy("customer_id", month_name_lower(F.col("txn_date")).alias("month")).agg(
+    per = transactions.groupBy("customer_id", F.month("txn_date").alias("month")).agg(
         (
             F.sum(F.when(_is("deposit"), F.col("txn_amount")).otherwise(zero))
             - F.sum(F.when(_is("purchase"), F.col("txn_amount")).otherwise(zero))
             - F.sum(F.when(_is("withdrawal"), F.col("txn_amount")).otherwise(zero))
         ).alias("net")
-    )
+    ).withColumn("month", month_name_lower(date_in_month(F.col("month"))))
     w = Window.partitionBy("customer_id").orderBy("month")
     return per.select("customer_id", "month", F.sum("net").over(w).cast("long").alias("closing_balance"))
 
