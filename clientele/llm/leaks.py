@@ -30,7 +30,7 @@ COMMON = 0.01
 #: Directions of the latent space.
 DIRECTIONS = 128
 #: Least cosine of a candidate; least shares of an item's words, and of its answer, in order.
-COSINE, COVERED, ANSWERED = 0.35, 0.7, 0.5
+COSINE, COVERED, ANSWERED = 0.2, 0.7, 0.5
 #: Share of an item's words that count as its answer.
 ANSWER = 0.25
 #: Bytes of benchmark text that tasks can hold; a larger benchmark is refused.
