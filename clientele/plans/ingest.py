@@ -10,6 +10,7 @@ replaces both tables, so a job stopped midway and started again leaves each row
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,3 +147,30 @@ def ingest_subscriptions(spark: SparkSession, root: str, out: str) -> DataFrame:
     t = Tables(spark, root)
     valid, bad = check_subscriptions(t.subscriptions, t.plans)
     return _store(spark, valid, bad, out, "subscriptions")
+
+
+def check_members(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(one row per repaired card id, quarantined records without an id).
+
+    Ids keyed by hand lose white space at both ends and get capital letters, as on cards.
+    The earliest join date counts; ``records`` tells how many records an id had.
+    """
+    repaired = F.translate(F.btrim("customer_id", F.lit(_WHITE_SPACE)), ascii_lowercase, ascii_uppercase)
+    no_id = F.when(F.coalesce(repaired, F.lit("")) == "", F.lit("no id"))
+    valid, bad = _split(members, no_id)
+    once = valid.groupBy(repaired.alias("customer_id")).agg(F.min("join_date").alias("join_date"), F.count(F.lit(1)).alias("records"))
+    return once, bad
+
+
+REPAIRED_MEMBERS_SQL = r"""
+WITH n AS (
+  SELECT UPPER(REGEXP_REPLACE(customer_id, '^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$', '', 'g')) AS customer_id, join_date FROM members
+)
+SELECT customer_id, MIN(join_date) AS join_date, COUNT(*) AS records FROM n WHERE customer_id <> '' GROUP BY customer_id
+"""
+
+
+def ingest_members(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Repair card ids of members; store each member once and quarantined records under ``out``."""
+    valid, bad = check_members(Tables(spark, root).members)
+    return _store(spark, valid, bad, out, "members")

@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 
 from clientele.functions.dates import date_in_month, month_name_lower, month_start
 from clientele.functions.ledger import signed_amount
-from clientele.functions.numeric import exact_pct
+from clientele.functions.numeric import exact_pct, int_div
 from clientele.operators.periods import fill_periods, running_balance, running_total
 from clientele.sources.sinks import read_current, replace_table
 from clientele.sources.tables import Tables
@@ -447,3 +447,160 @@ WHERE (YEAR(l.m) - YEAR(last_txn_date)) * 12 + MONTH(l.m) - MONTH(last_txn_date)
 
 def run_dormant_accounts(spark: SparkSession, root: str) -> DataFrame:
     return dormant_accounts(_txns(spark, root))
+
+
+# Balances whose difference is below 2**SPAN_BITS are ranked together.
+SPAN_BITS = 10
+
+
+def balance_percentiles(transactions: DataFrame) -> DataFrame:
+    """Median, 80th and 95th percentile of month-end balances over all active accounts,
+    per calendar month; exact and interpolated between neighbours.
+
+    Balances are counted per value, then per span of neighbouring values.  Running totals
+    over the spans, and inside each span, give every balance its place in the month's
+    order, so that no task holds all balances of a month.
+    """
+    counts = (
+        closing_balance_calendar(transactions)
+        .groupBy("month", F.col("closing_balance").alias("balance"), F.shiftright("closing_balance", SPAN_BITS).alias("span"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    month = Window.partitionBy("month")
+    earlier = month.orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = counts.groupBy("month", "span").agg(F.sum("n").alias("n")).select(
+        "month", "span", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"), F.sum("n").over(month).alias("accounts")
+    )
+    inside = Window.partitionBy("month", "span").orderBy("balance").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = counts.join(spans, ["month", "span"]).withColumn("upto", F.col("before") + F.sum("n").over(inside))
+
+    found, names = [], {"median": 50, "percentile_80": 80, "percentile_95": 95}
+    for name, percent in names.items():
+        place = percent * (F.col("accounts") - 1)  # in hundredths
+        for side, at in (("low", int_div(place, F.lit(100))), ("high", int_div(place + 99, F.lit(100)))):
+            here = (at >= F.col("upto") - F.col("n")) & (at < F.col("upto"))
+            found.append(F.max(F.when(here, F.col("balance"))).alias(f"{name}_{side}"))
+    values = [
+        ((100 * F.col(f"{name}_low") + percent * (F.col("accounts") - 1) % 100 * (F.col(f"{name}_high") - F.col(f"{name}_low"))) / 100).alias(name)
+        for name, percent in names.items()
+    ]
+    return placed.groupBy("month", "accounts").agg(*found).select("month", "accounts", *values)
+
+
+BALANCE_PERCENTILES_SQL = f"""
+WITH b AS ({CLOSING_BALANCE_CALENDAR_SQL})
+SELECT month, COUNT(*) AS accounts, ROUND(QUANTILE_CONT(closing_balance, 0.5), 2)::DOUBLE AS median,
+       ROUND(QUANTILE_CONT(closing_balance, 0.8), 2)::DOUBLE AS percentile_80,
+       ROUND(QUANTILE_CONT(closing_balance, 0.95), 2)::DOUBLE AS percentile_95
+FROM b GROUP BY month
+"""
+
+
+def average_daily_balance(transactions: DataFrame) -> DataFrame:
+    """Mean and lowest end-of-day balance per account and calendar month, from the account's
+    first day to the end of its last month; days without ledger rows count.
+
+    No row per day is made: an entry adds to the balance of every day left in its month, and
+    a month without entries keeps the balance before it.
+    """
+    left = F.datediff(F.last_day("txn_date"), "txn_date") + 1
+    per = daily_running_balance(transactions).groupBy("customer_id", month_start(F.col("txn_date")).alias("month")).agg(
+        F.min("txn_date").alias("first_day"),
+        F.sum("day_net").alias("net"),
+        F.sum(F.col("day_net") * left).alias("added"),
+        F.max_by("balance", "txn_date").alias("closing"),
+        F.min("balance").alias("lowest"),
+    )
+    w = Window.partitionBy("customer_id").orderBy("month")
+    begins = F.lag("month").over(w).isNull()
+    opening, length = F.col("closing") - F.col("net"), F.dayofmonth(F.last_day("month"))
+    active = per.select(
+        "customer_id", "month", "closing",
+        F.when(begins, F.datediff(F.last_day("month"), "first_day") + 1).otherwise(length).alias("days"),
+        (opening * length + F.col("added")).alias("total"),
+        F.least("lowest", F.when(~begins & (F.col("first_day") > F.col("month")), opening)).alias("lowest"),
+        F.coalesce(F.add_months(F.lead("month").over(w), -1), F.col("month")).alias("until"),
+    )
+    months = active.withColumn("at", F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))))
+    idle = F.col("at") > F.col("month")
+    return months.select(
+        "customer_id",
+        F.col("at").alias("month"),
+        F.when(idle, F.dayofmonth(F.last_day("at"))).otherwise(F.col("days")).cast("int").alias("days"),
+        F.when(idle, F.col("closing").cast("double")).otherwise(F.col("total") / F.col("days")).alias("avg_balance"),
+        F.when(idle, F.col("closing")).otherwise(F.col("lowest")).cast("long").alias("min_balance"),
+    )
+
+
+AVERAGE_DAILY_BALANCE_SQL = f"""
+WITH d AS (
+  SELECT customer_id, txn_date AS day, SUM({_SIGNED_SQL}) AS net FROM customer_transactions GROUP BY ALL
+), s AS (
+  SELECT customer_id, CAST(UNNEST(GENERATE_SERIES(MIN(day), LAST_DAY(MAX(day)), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM d GROUP BY customer_id
+), b AS (
+  SELECT s.customer_id, s.day, SUM(COALESCE(d.net, 0)) OVER (PARTITION BY s.customer_id ORDER BY s.day) AS balance
+  FROM s LEFT JOIN d ON s.customer_id = d.customer_id AND s.day = d.day
+)
+SELECT customer_id, CAST(DATE_TRUNC('month', day) AS DATE) AS month, COUNT(*)::INTEGER AS days,
+       AVG(balance)::DOUBLE AS avg_balance, MIN(balance)::BIGINT AS min_balance
+FROM b GROUP BY ALL
+"""
+
+
+def restated_balances(transactions: DataFrame, allowance: int = 15) -> DataFrame:
+    """Month-end balances as reported ``allowance`` days into the next month against those
+    known now, for every account and month that rows loaded later have changed.
+
+    A late row is missing from the reports of a run of months: from its own to the last one
+    reported before it was loaded.  Late rows are summed per such run before it is spelled out.
+    """
+    reported = F.trunc(F.date_sub(F.col("loaded_at").cast("date"), allowance), "month")
+    runs = (
+        transactions.select("customer_id", month_start(F.col("txn_date")).alias("first"), F.add_months(reported, -1).alias("last"), signed_amount().alias("amount"))
+        .where("first <= last")
+        .groupBy("customer_id", "first", "last")
+        .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("rows"))
+    )
+    late = (
+        runs.select("customer_id", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"), "amount", "rows")
+        .groupBy("customer_id", "month")
+        .agg(F.sum("amount").alias("amount"), F.sum("rows").alias("late_rows"))
+        .where("amount <> 0")
+    )
+    return closing_balance_calendar(transactions).join(late, ["customer_id", "month"]).select(
+        "customer_id", "month",
+        (F.col("closing_balance") - F.col("amount")).cast("long").alias("reported_balance"),
+        F.col("closing_balance").alias("current_balance"),
+        "late_rows",
+    )
+
+
+RESTATED_BALANCES_SQL = f"""
+WITH s AS (
+  SELECT customer_id, CAST(UNNEST(GENERATE_SERIES(DATE_TRUNC('month', MIN(txn_date)), MAX(txn_date), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM customer_transactions GROUP BY customer_id
+), r AS (
+  SELECT s.customer_id, s.month, {_SIGNED_SQL} AS amount,
+         t.loaded_at < s.month + INTERVAL 1 MONTH + INTERVAL 15 DAY AS in_time
+  FROM s JOIN customer_transactions t ON t.customer_id = s.customer_id AND t.txn_date <= LAST_DAY(s.month)
+)
+SELECT customer_id, month, COALESCE(SUM(amount) FILTER (WHERE in_time), 0)::BIGINT AS reported_balance,
+       SUM(amount)::BIGINT AS current_balance, COUNT(*) FILTER (WHERE NOT in_time) AS late_rows
+FROM r GROUP BY ALL HAVING reported_balance <> current_balance
+"""
+
+
+def run_balance_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return balance_percentiles(_txns(spark, root))
+
+
+def run_average_daily_balance(spark: SparkSession, root: str) -> DataFrame:
+    return average_daily_balance(_txns(spark, root))
+
+
+def store_restated_balances(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Store the restated months of the ledger under ``root`` at ``out`` (replacing an
+    earlier run) and return the stored table."""
+    replace_table(restated_balances(_txns(spark, root)), out)
+    return read_current(spark, out)

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clientele.plans import billing, ingest, ledger, loyalty, nodes, reports
+from clientele.plans import billing, ingest, ledger, loyalty, nodes, reports, subscriptions
 from clientele.session import job_dir
 from clientele.sources.tables import Tables, table_files
 from clientele.streaming import jobs
@@ -33,6 +33,22 @@ def run_customer_profile(spark: SparkSession, root: str) -> DataFrame:
     return loyalty.store_customer_profile(spark, root, os.path.join(job_dir(spark, "profile"), "profile"))
 
 
+def run_restated_balances(spark: SparkSession, root: str) -> DataFrame:
+    return ledger.store_restated_balances(spark, root, os.path.join(job_dir(spark, "restated"), "balances"))
+
+
+def run_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    return loyalty.store_monthly_sales(spark, root, os.path.join(job_dir(spark, "sales"), "sales"))
+
+
+def run_recurring_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return subscriptions.store_recurring_revenue(spark, root, os.path.join(job_dir(spark, "revenue"), "revenue"))
+
+
+def run_ingest_members(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_members(spark, root, job_dir(spark, "ingest_members"))
+
+
 def run_ingest_transactions(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_transactions(spark, root, job_dir(spark, "ingest_transactions"))
 

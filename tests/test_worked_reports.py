@@ -121,3 +121,41 @@ def test_revenue_of_trial_cohorts(spark):
     })
     november = d("2020-11-01")
     same(billing.cohort_revenue(subs, plans), [(november, november, 2, Decimal("35.00")), (november, d("2020-12-01"), 2, Decimal("35.00"))])
+
+
+def test_average_balance_counts_idle_days(spark):
+    # 100 from 30 January, nothing in February, then -40 on 11 March: 10 days at 100, 21 at 60.
+    entries = [(1, "2021-01-30", "deposit", 100), (1, "2021-03-11", "purchase", 40)]
+    at = ts("2021-04-01T08:00:00")
+    transactions = frame(spark, "customer_transactions", [(c, d(day), kind, n, at) for c, day, kind, n in entries])
+    expected = [(1, d("2021-01-01"), 2, 100.0, 100), (1, d("2021-02-01"), 28, 100.0, 100), (1, d("2021-03-01"), 31, 2260 / 31, 60)]
+    same(ledger.average_daily_balance(transactions), expected)
+
+
+def test_late_rows_restate_months(spark):
+    # January is reported on 16 February at midnight: a row loaded just then is late.
+    entries = [
+        ("2021-01-05", 100, "2021-01-05T08:00:00"), ("2021-01-06", 7, "2021-02-15T23:59:59"),
+        ("2021-01-07", 20, "2021-02-16T00:00:00"), ("2021-02-02", 1, "2021-02-02T08:00:00"),
+    ]
+    transactions = frame(spark, "customer_transactions", [(1, d(day), "deposit", n, ts(at)) for day, n, at in entries])
+    same(ledger.restated_balances(transactions), [(1, d("2021-01-01"), 107, 127, 1)])
+
+
+def test_percentiles_lie_between_neighbours(spark):
+    at = ts("2021-04-01T08:00:00")
+    deposits = {1: 10, 2: 5000, 3: 20, 4: 20}
+    transactions = frame(spark, "customer_transactions", [(c, d("2021-01-05"), "deposit", n, at) for c, n in deposits.items()])
+    same(ledger.balance_percentiles(transactions), [(d("2021-01-01"), 4, 20.0, 2012.0, 4253.0)])
+
+
+def test_node_load_counts_an_account_once(spark):
+    _, regions, _ = ledger_tables(spark)
+    held = frame(spark, "customer_nodes", [
+        (1, 1, 1, d("2020-01-01"), d("2020-01-02")),
+        (1, 1, 1, d("2020-01-02"), None),
+        (2, 1, 1, d("2020-01-03"), d("2020-01-03")),
+        (2, 9, 1, d("2020-01-04"), d("2020-01-03")),  # reversed, in an unknown region
+    ])
+    loads = [(1, 1), (2, 1), (2, 2), (1, 1)]
+    same(nodes.node_load(held, regions), [(d(f"2020-01-0{i}"), 1, "north", 1, *load) for i, load in enumerate(loads, 1)])
