@@ -1,7 +1,7 @@
 """Finding benchmark items in training documents, also when they were reworded.
 
 Documents are cut into overlapping passages.  Passages and items become vectors of the
-items' telling terms, weighted by how rare a term is among all passages, and are projected
+items' terms, weighted by how rare a term is among all passages, and are projected
 on the leading directions of a randomised singular value decomposition that all passages
 take part in.  An item and a passage that point the same way there are compared word by
 word: the longest common subsequence must cover most of the item, and enough of its
@@ -25,8 +25,6 @@ from clientele.session import job_dir
 
 #: Words of a block; a passage is two neighbouring blocks.
 BLOCK = 32
-#: A term found more often than in this share of blocks says nothing about a passage's topic.
-COMMON = 0.01
 #: Directions of the latent space.
 DIRECTIONS = 128
 #: Least cosine of a candidate; least shares of an item's words, and of its answer, in order.
@@ -48,7 +46,7 @@ class Items:
     words: list[list[int]]
     terms: dict[bytes, int]  # spellings with and without closing marks
     n: int
-    weight: np.ndarray | None = None  # inverse document frequency; 0 for common terms
+    weight: np.ndarray | None = None  # inverse block frequency, above 0 for every term
     latent: np.ndarray | None = None  # terms x directions, weighted
     vectors: np.ndarray | None = None  # items x directions, of length 1
 
@@ -107,15 +105,27 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.nda
 
 
 def _sums(values: np.ndarray, rows: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each run of equal ``owner``, the sum of ``values`` at its ``rows``; and the runs' owners."""
+    """For each run of equal ``owner``, the sum of ``values`` at its ``rows``; and the runs' owners.
+
+    Runs are cut into pieces of a block's length.  The pieces' first rows are added up side
+    by side, then their second rows, and so on; the sums of a long run's pieces likewise.
+    """
     at = np.nonzero(np.diff(owner, prepend=-1))[0]
-    out = np.empty((len(at), values.shape[1]), values.dtype)
-    done = 0
-    while done < len(at):  # a slice of the runs at a time, so that very long texts fit in memory
-        end = max(done + 1, int(np.searchsorted(at, at[done] + WORDS_AT_ONCE)))
-        last = at[end] if end < len(at) else len(rows)
-        out[done:end] = np.add.reduceat(values[rows[at[done] : last]], at[done:end] - at[done], axis=0)
-        done = end
+    sizes = np.diff(at, append=len(rows))
+    pieces = -(-sizes // BLOCK)
+    start = np.repeat(at, pieces) + BLOCK * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    length = np.minimum(BLOCK, np.repeat(at + sizes, pieces) - start)
+    out = np.empty((len(start), values.shape[1]), values.dtype)
+    step = WORDS_AT_ONCE // BLOCK
+    for i in range(0, len(start), step):
+        order = i + np.argsort(-length[i : i + step], kind="stable")
+        first, longer = start[order], np.cumsum(np.bincount(length[order])[::-1])[::-1]
+        part = values.take(rows[first], axis=0)
+        for j in range(1, len(longer) - 1):
+            part[: longer[j + 1]] += values.take(rows[first[: longer[j + 1]] + j], axis=0)
+        out[order] = part
+    if len(start) > len(at):
+        out = _sums(out, np.arange(len(out)), np.repeat(np.arange(len(at)), pieces))[0]
     return out, owner[at]
 
 
@@ -127,15 +137,15 @@ def fit_latent(texts: DataFrame, items: Items) -> None:
         counts = np.zeros(items.n + 1, np.int64)
         for _, terms, block, _ in _texts(batches):
             counts[-1] += np.count_nonzero(np.diff(block, prepend=-1))
-            counts[:-1] += np.bincount(terms[terms >= 0], minlength=items.n)
+            held = terms >= 0
+            counts[:-1] += np.bincount(np.unique(block[held] * items.n + terms[held]) % items.n, minlength=items.n)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(items.n + 1)), pa.array(counts)], names=["term", "n"])
 
     found = texts.mapInArrow(frequencies, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(items.n + 1)
     counts[found["term"].to_numpy()] = found["n"].to_numpy()
     blocks = max(1.0, counts[-1])
-    weight = np.log((blocks + 1) / (counts[:-1] + 1)) + 1
-    items.weight = np.where(counts[:-1] > max(COMMON * blocks, 20), 0, weight).astype(np.float32)
+    items.weight = np.log((blocks + 1) / (counts[:-1] + 0.5)).astype(np.float32)
 
     width = min(DIRECTIONS, items.n)
     start = np.random.default_rng(3).standard_normal((items.n, width)).astype(np.float32)
@@ -144,8 +154,8 @@ def fit_latent(texts: DataFrame, items: Items) -> None:
     def multiplied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = np.zeros((items.n, width))
         for _, terms, block, _ in _texts(batches):
-            telling = (terms >= 0) & (items.weight[terms] > 0)
-            terms, block = terms[telling], block[telling]
+            held = terms >= 0
+            terms, block = terms[held], block[held]
             if len(terms):
                 sums, owner = _sums(weighted, terms, block)
                 order = np.argsort(terms, kind="stable")
@@ -182,12 +192,33 @@ def common_words(item: list[int], text: list[int]) -> int:
     return len(item) - open_.bit_count()
 
 
-def candidates(items: Items, terms: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Blocks, in order, and the items that these or the passages starting there resemble."""
-    telling = (terms >= 0) & (items.weight[terms] > 0)
-    if not telling.any():
+def telling_words(items: Items) -> tuple[np.ndarray, np.ndarray]:
+    """Terms, in order, and items: a text that holds an item has one of the item's terms here.
+
+    These are an item's rarest words, one more than may be missing.
+    """
+    pairs = []
+    for i, words in enumerate(items.words):
+        rarest = sorted(set(words), key=lambda w: (-items.weight[w], w))
+        pairs += [(w, i) for w in rarest[: int((1 - COVERED) * len(words) + 1e-9) + 1]]
+    term, item = np.array(sorted(pairs), np.int64).reshape(-1, 2).T
+    return term, item
+
+
+def candidates(items: Items, terms: np.ndarray, block: np.ndarray, telling: tuple[np.ndarray, np.ndarray], reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Blocks, in order, and the items that these or the passages starting there resemble.
+
+    Left out are items without any of their ``telling`` words within ``reach`` blocks around.
+    """
+    held = terms >= 0
+    if not held.any():
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    sums, owner = _sums(items.latent, terms[telling], block[telling])
+    terms, block = terms[held], block[held]
+    sums, owner = _sums(items.latent, terms, block)
+    low, high = np.searchsorted(telling[0], terms), np.searchsorted(telling[0], terms, "right")
+    times, span = high - low, int(block[-1]) + 1
+    item = telling[1][np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())]
+    told = np.append(np.unique(item * span + np.repeat(block, times)), np.iinfo(np.int64).max)
     paired = np.nonzero(np.diff(owner) == 1)[0]
     found = []
     for rows, nexts in ((np.arange(len(owner)), None), (paired, paired + 1)):
@@ -196,7 +227,9 @@ def candidates(items: Items, terms: np.ndarray, block: np.ndarray) -> tuple[np.n
             vectors = sums[at] if nexts is None else sums[at] + sums[nexts[i : i + PASSAGES_AT_ONCE]]
             vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
             row, item = np.nonzero(vectors @ items.vectors.T >= COSINE)
-            found.append(owner[at[row]] * len(items.ids) + item)
+            place = owner[at[row]]
+            near = told[np.searchsorted(told, item * span + place - reach[item])] <= item * span + place + 1 + reach[item]
+            found.append(place[near] * len(items.ids) + item[near])
     return np.divmod(np.unique(np.concatenate(found)), len(items.ids))
 
 
@@ -217,15 +250,16 @@ def find_leaks(docs: DataFrame, key: str, text: str, benchmark: DataFrame, item_
 
     distinct = [frozenset(w) for w in items.words]
     needed = [len(own) - (1 - COVERED) * len(w) for own, w in zip(distinct, items.words)]
-    margins = np.array([max(2, -(-len(w) // BLOCK)) * BLOCK for w in items.words])
+    reach = np.array([max(2, -(-len(w) // BLOCK)) for w in items.words])
+    telling = telling_words(items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, terms, block, starts in _texts(batches):
-            place, item = candidates(items, terms, block)
+            place, item = candidates(items, terms, block, telling, reach)
             word = np.searchsorted(block, place)
             doc = np.searchsorted(starts, word, "right") - 1
-            low = np.maximum(starts[doc], word - margins[item])
-            high = np.minimum(np.append(starts, len(terms))[doc + 1], word + 2 * BLOCK + margins[item])
+            low = np.maximum(starts[doc], word - BLOCK * reach[item])
+            high = np.minimum(np.append(starts, len(terms))[doc + 1], word + 2 * BLOCK + BLOCK * reach[item])
             best: dict[tuple[int, int], float] = {}
             last, near, seen = None, [], set()
             for i, d, *around in zip(item.tolist(), doc.tolist(), low.tolist(), high.tolist()):

@@ -169,6 +169,15 @@ def test_leaks_also_when_reworded(spark):
     assert leaks.drop_leaks(_docs(spark, rows), "doc_id", "text", benchmark.limit(0), "item_id", "text").count() == len(rows)
 
 
+def test_leaks_that_many_documents_hold(spark):
+    rng = random.Random(6)
+    items = [" ".join(f"term{rng.randint(0, 900)}" for _ in range(30)) for _ in range(3)]
+    rows = [f"{_text(rng, 100)} {items[1]} {_text(rng, 60)}" if i % 3 == 0 else _text(rng, 190) for i in range(240)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id bigint, text string")
+    found = leaks.find_leaks(_docs(spark, rows), "doc_id", "text", benchmark, "item_id", "text").collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, 1) for i in range(0, 240, 3)}
+
+
 def test_main_text_of_pages(spark):
     long = "This paragraph has more than enough words to be read as content of the page, as its author meant it to be."
     page = (
