@@ -35,7 +35,9 @@ ANSWER = 0.25
 BENCHMARK_BYTES = 64 << 20
 #: What a task holds in memory at once.
 DOCS_AT_ONCE, WORDS_AT_ONCE, PASSAGES_AT_ONCE = 256, 1 << 16, 1 << 13
-EDGES = re.compile(rb"^[^\w\x80-\xff]+|[^\w\x80-\xff]+$")
+#: Marks that do not count at either end of a word, unless it has nothing else.
+EDGES = bytes(b for b in range(128) if not re.match(rb"\w", bytes([b])))
+MARKS_ONLY = -2
 
 
 @dataclass
@@ -44,7 +46,7 @@ class Items:
 
     ids: list[int]
     words: list[list[int]]
-    terms: dict[bytes, int]  # spellings with and without closing marks
+    terms: dict[bytes, int]  # words without the marks around them
     n: int
     weight: np.ndarray | None = None  # inverse block frequency, above 0 for every term
     latent: np.ndarray | None = None  # terms x directions, weighted
@@ -60,12 +62,11 @@ def read_items(benchmark: DataFrame, key: str, text: str) -> Items:
     terms: dict[bytes, int] = {}
     ids, words = [], []
     for row in sorted(rows.collect(), key=lambda r: (r["id"], r["text"])):
-        own = [EDGES.sub(b"", w) or w for w in row["text"].encode().lower().split()]
+        own = [w.strip(EDGES) or w for w in row["text"].encode().lower().split()]
         if own:
             ids.append(row["id"])
             words.append([terms.setdefault(w, len(terms)) for w in own])
-    spelled = {w + mark: i for w, i in terms.items() for mark in (b".", b",", b"!", b"?", b";", b":")} | terms
-    return Items(ids, words, spelled, len(terms))
+    return Items(ids, words, terms, len(terms))
 
 
 def number_words(docs: DataFrame, key: str, text: str, items: Items) -> DataFrame:
@@ -73,7 +74,7 @@ def number_words(docs: DataFrame, key: str, text: str, items: Items) -> DataFram
 
     Texts are cut into words once; the rows are stored in the shared folder for all later passes.
     """
-    terms = items.terms
+    terms = items.terms | {b"": MARKS_ONLY}
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,7 +82,10 @@ def number_words(docs: DataFrame, key: str, text: str, items: Items) -> DataFram
                 part = batch.slice(i, DOCS_AT_ONCE)
                 cut = [t.lower().split() if t else () for t in part.column(1).to_pylist()]
                 ends = np.cumsum([0, *map(len, cut)])
-                found = np.fromiter(map(terms.get, chain.from_iterable(cut), repeat(-1)), np.int32, ends[-1])
+                words = [*chain.from_iterable(cut)]
+                found = np.fromiter(map(terms.get, map(bytes.strip, words, repeat(EDGES)), repeat(-1)), np.int32, len(words))
+                for at in np.flatnonzero(found == MARKS_ONLY).tolist():
+                    found[at] = terms.get(words[at], -1)
                 rows = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found))
                 yield pa.RecordBatch.from_arrays([part.column(0), rows], names=[key, "terms"])
 

@@ -178,6 +178,15 @@ def test_leaks_that_many_documents_hold(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, 1) for i in range(0, 240, 3)}
 
 
+def test_leaks_with_marks_around_words(spark):
+    rng = random.Random(7)
+    items = ['which answer holds: (b)', 'they "all" [said] (it) "was" end."', "one -- two wait..."]
+    rows = [*(f"{_text(rng, 40)} {t} {_text(rng, 40)}" for t in items), *(_text(rng, 80) for _ in range(20))]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id bigint, text string")
+    found = leaks.find_leaks(_docs(spark, rows), "doc_id", "text", benchmark, "item_id", "text").collect()
+    assert {(r["doc_id"], r["item_id"], r["covered"]) for r in found} == {(i, i, 1.0) for i in range(3)}
+
+
 def test_main_text_of_pages(spark):
     long = "This paragraph has more than enough words to be read as content of the page, as its author meant it to be."
     page = (
