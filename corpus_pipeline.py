@@ -21,9 +21,12 @@ from clientele.session import job_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without any text in a language; the others keep all columns."""
+    """Drops documents without any text in a language; the others keep all columns.
+
+    A text with letters stays, also if no document has a label to learn languages from.
+    """
     labelled = label_languages(docs, "text", fit_languages(docs, "text", "lang"))
-    return labelled.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    return labelled.where((F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}")).select(*docs.columns)
 
 
 def cut_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

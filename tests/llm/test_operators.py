@@ -12,6 +12,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from clientele.llm import classes, embeddings, language, leaks, lines, pages, pieces, repeats, sharding, simhash
 from clientele.llm.components import components
 
@@ -158,6 +159,12 @@ def test_languages_of_held_out_texts(spark):
     assert language.fit_languages(docs.limit(0), "text", "lang") is None
 
 
+def test_texts_stay_when_no_language_is_known(spark):
+    rows = _docs(spark, ["Some text", "été", "12 -", "", None]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, rows, "")
+    assert {r["doc_id"] for r in kept.collect()} == {0, 1} and kept.columns == rows.columns
+
+
 def test_leaks_also_when_reworded(spark):
     rng = random.Random(3)
     items = [" ".join(f"term{rng.randint(0, 900)}" for _ in range(30)) for _ in range(12)]
