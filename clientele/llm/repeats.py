@@ -5,7 +5,7 @@ bytes by hash.  So every window of a text belongs to the gram that is least in i
 windows of different documents meet at that gram's hash, whatever surrounds them.
 Neighbouring windows of one gram form a segment.  Equal segments are settled as a whole, by
 the smallest document id; only where segments of one gram differ, as at the ends of a long
-match, one of each kind is compared window by window.  Only hashes are exchanged, never texts.
+match, the smallest document's segments of each kind are compared window by window.  Only hashes are exchanged, never texts.
 """
 
 from __future__ import annotations
@@ -114,9 +114,10 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         order, first, new = _first_holders([gram, content], doc)
         gram, doc, start, windows = gram[order], doc[order], start[order], windows[order]
         whole = doc > first
-        kinds = np.flatnonzero(new)  # one segment of each kind, from its smallest document
+        kinds = np.flatnonzero(new)
         same = gram[kinds][1:] == gram[kinds][:-1]
-        mixed = kinds[np.append(same, False) | np.insert(same, 0, False)]
+        differs = np.append(same, False) | np.insert(same, 0, False)
+        mixed = np.flatnonzero(~whole & differs[np.cumsum(new) - 1])  # all places in a kind's smallest document
         rows = np.concatenate([np.flatnonzero(whole), mixed])
         open_ = np.repeat([False, True], [whole.sum(), len(mixed)])
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (doc[rows], start[rows], windows[rows], gram[rows], open_)], names=["doc", "start", "windows", "gram", "open"])

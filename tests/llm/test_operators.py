@@ -113,6 +113,12 @@ def test_repeats_equal_brute_force(spark, texts):
         assert bytes(r["kept"]) == bytes(b for j, b in enumerate(data) if j not in gone)
 
 
+def test_repeats_of_a_passage_that_a_text_holds_often(spark):
+    rows = ["ab" * 25, "ab" * 60, "abc" * 17, "abc" * 50]
+    got = repeats.drop_repeats(_docs(spark, rows), "doc_id", "text").collect()
+    assert {r["doc_id"]: r["n_removed"] for r in got} == {0: 0, 1: 120, 2: 0, 3: 150}
+
+
 def test_shared_lines_go_from_the_later_document(spark):
     rng = random.Random(8)
     a, b, c, d = (_text(rng, 15) for _ in range(4))
