@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from clientele.llm.common import read_rows, widened
 
 SPACE = "▁"
-#: Distinct chunks that a worker remembers; beyond that it starts afresh.
+#: Distinct chunks that a worker remembers; beyond that it starts afresh with those of the texts at hand.
 REMEMBERED = 800_000
 #: Characters of text that are encoded together, to bound a worker's memory.
 CHARS_AT_ONCE = 4_000_000
@@ -148,9 +148,6 @@ class Pieces:
 
     def learn(self, chunks: list[str]) -> None:
         """Encode, check and remember new chunks (written without their first space mark)."""
-        if len(self.known) + len(chunks) > REMEMBERED:
-            self.known.clear()
-            self.lossy.clear()
         by_length: dict[int, list[str]] = {}
         for c in chunks:
             by_length.setdefault(len(c) + (c[:1] != "\n"), []).append(c)
@@ -183,10 +180,13 @@ class Pieces:
     def encode(self, texts: list[str]) -> Iterator[tuple[str, str]]:
         """For each text its ids, joined by commas, and the text that they decode to."""
         cut = [self.chunks(t) for t in texts]
-        if new := [c for c in set().union(*cut) if c not in self.known]:
-            self.learn(new)
-            if len(self.known) == len(new):  # it started afresh
-                self.learn([c for c in set().union(*cut) if c not in self.known])
+        needed = set().union(*cut)
+        new = [c for c in needed if c not in self.known]
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+            self.lossy.clear()
+            new = [*needed]
+        self.learn(new)
         for text, chunks in zip(texts, cut):
             plain = SPACE not in text and self.lossy.keys().isdisjoint(chunks)
             shown = text if plain else "".join([self.lossy.get(c) or (c if c[:1] == "\n" else f" {c}") for c in chunks]).removeprefix(" ")

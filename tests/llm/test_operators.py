@@ -70,6 +70,13 @@ def test_pieces_equal_the_library(spark, texts):
     assert own.decode(library.encode("a b")) == "a b" and own.differing == 0
 
 
+def test_pieces_of_more_chunks_than_are_remembered(monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED", 3)
+    own = pieces.Pieces(pieces.read_model())
+    for part in (["one two three four five six"], ["one"], ["one seven", "eight nine"]):
+        assert [ids for ids, _ in own.encode(part)] == [",".join(map(str, own.library.encode(t))) for t in part]
+
+
 def test_simhash_groups_equal_brute_force(spark, texts):
     got = simhash.simhash_groups(_docs(spark, texts), "doc_id", "text").collect()
     value = {r["doc_id"]: r["fingerprint"] & (1 << 64) - 1 for r in got}
