@@ -1,13 +1,11 @@
 """Removing blocks of lines that a later document shares with an earlier one.
 
 Every line's first holder is the document with the smallest id that has it.  A document is
-aligned with the first holders of its lines, and in full with the one whose shared lines
-are rarest, which is most likely its source.  An alignment is a patience diff: lines, each
+aligned with each first holder of its lines, by all lines that the two share.  An alignment is a patience diff: lines, each
 with a number that tells its repeats in one document apart, are matched in the order of the
 longest run that rises in both documents.  Blocks of matched neighbours that hold enough
-words are deleted from the later document.  Each line has one first holder and each
-document one full partner, so the work grows with the number of lines, also for a line that
-stands in a third of all documents.
+words are deleted from the later document.  Each line has one first holder, so a document
+has no more partners than lines, also with a line that stands in a third of all documents.
 """
 
 from __future__ import annotations
@@ -75,20 +73,21 @@ def shared_lines(docs: DataFrame, key: str, text: str, least_words: int = LEAST_
     """``doc`` and ``gone``: places (among lines that are not blank) of lines to delete."""
     rows = docs.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("text")).where("doc is not null")
     lines = saved(rows.mapInArrow(_numbered, "doc bigint, place int, line bigint, words int").dropDuplicates(["doc", "place"]))
-    holders = lines.groupBy("line").agg(F.count("*").alias("holders"), F.min(F.struct("doc", "place")).alias("first")).where("holders > 1")
-    repeats = saved(lines.join(holders, "line").where("doc > first.doc").select("doc", "place", "words", "line", F.col("first.doc").alias("source"), F.col("first.place").alias("at"), "holders"))
+    holders = lines.groupBy("line").agg(F.count("*").alias("holders"), F.min(F.struct("doc", "place")).alias("first")).where("holders > 1").drop("holders")
+    repeats = saved(lines.join(holders, "line").where("doc > first.doc").select("doc", "place", "words", "line", F.col("first.doc").alias("source"), F.col("first.place").alias("at")))
 
-    closest = repeats.groupBy("doc", "source").agg(F.sum(1 / F.col("holders")).alias("rarity")).groupBy("doc").agg(F.max_by("source", F.struct("rarity", -F.col("source"))).alias("source"))
-    inside = repeats.join(closest, ["doc", "source"], "left_anti").select("doc", "source", "place", "at", "words")
+    partners = repeats.select("doc", "source").distinct()
     theirs = lines.select(F.col("doc").alias("source"), F.col("place").alias("at"), "line")
-    in_full = repeats.select("doc", "place", "words", "line").join(closest, "doc").join(theirs, ["source", "line"]).select("doc", "source", "place", "at", "words")
+    first = repeats.select("doc", "source", "place", "at", "words")
+    older = repeats.withColumnRenamed("source", "holder").drop("at").join(partners, "doc").where("source > holder")  # lines that the partner has from others
+    further = older.join(theirs, ["source", "line"]).select("doc", "source", "place", "at", "words")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             gone = [common_blocks([(m["place"], m["at"], m["words"]) for m in matches], least_words) for matches in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(gone, pa.list_(pa.int32()))], names=["doc", "gone"])
 
-    pairs = inside.unionByName(in_full).groupBy("doc", "source").agg(F.collect_list(F.struct("place", "at", "words")).alias("matches"))
+    pairs = first.unionByName(further).groupBy("doc", "source").agg(F.collect_list(F.struct("place", "at", "words")).alias("matches"))
     found = pairs.select("doc", "matches").mapInArrow(align, "doc bigint, gone array<int>").where(F.size("gone") > 0)
     return found.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone"))
 

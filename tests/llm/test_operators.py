@@ -134,6 +134,14 @@ def test_shared_lines_go_from_the_later_document(spark):
     assert got == {0: (rows[0], 0), 1: (f"{d}\n", 2), 2: ("", 3), 3: (rows[3], 0), 4: (rows[4], 0), 5: (None, 0), 6: ("", 0)}
 
 
+def test_shared_lines_of_two_sources(spark):
+    common, long = "two words", "a passage of twelve words that only the first source has in it"
+    passage = f"six words that stand before it\n{common}\nsix more words that stand after"
+    rows = [f"{common}\nand others", f"{long}\n{long} too\n{long} again", f"own start\n{passage}", f"{long}\n{long} too\n{long} again\nbetween\n{passage}"]
+    got = {r["doc_id"]: r["text"] for r in lines.drop_shared_lines(_docs(spark, rows), "doc_id", "text").collect()}
+    assert got == {0: rows[0], 1: rows[1], 2: rows[2], 3: "between"}
+
+
 def test_class_scores(spark, texts):
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     got = classes.score_texts(_docs(spark, texts), "doc_id", "text", held_out).collect()
