@@ -18,8 +18,8 @@ LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
 
 def lower_ascii(text: str) -> str:
-    """``text`` with A to Z in lower case; fast for texts that are plain ASCII."""
-    return text.lower() if text.isascii() else text.translate(LOWER)
+    """``text`` with A to Z in lower case and all other characters as they are."""
+    return text.encode().lower().decode()
 
 
 def read_rows(spark: SparkSession, folder: str, name: str) -> DataFrame:
