@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,8 +15,6 @@ from clientele.sources.tables import table_path
 
 #: Words of a text: everything between ASCII white space.
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-#: Lower-cases A to Z and leaves all other characters.
-LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
 
 def lower_ascii(text: str) -> str:
@@ -41,6 +41,13 @@ def spread(df: DataFrame, column: Column | str = None) -> DataFrame:
     return df.repartition(n) if column is None else df.repartition(n, F.col(column) if isinstance(column, str) else column)
 
 
+def sliced(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a task holds few texts as Python objects."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores before it until no column of ``df`` has it (case ignored)."""
     taken = {c.lower() for c in df.columns}

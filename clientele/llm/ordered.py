@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.llm.common import read_rows, widened
+from clientele.llm.common import read_rows, sliced, widened
 
 #: Code points of a k-mer, a power of two; k-mers that make one element of a fingerprint.
 K, PICKED = 8, 2
@@ -139,7 +139,7 @@ def add_fingerprints(docs: DataFrame, **texts: str) -> DataFrame:
     schema, at = widened(docs, ", ".join(f"`{name}` string" for name in texts)), [docs.columns.index(c) for c in texts.values()]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             more = [pa.array(fingerprints(batch.column(i).to_pylist()), pa.string()) for i in at]
             yield pa.RecordBatch.from_arrays([*batch.columns, *more], names=schema.names)
 
