@@ -4,8 +4,14 @@ Any two equal strings of ``LENGTH`` bytes agree on the place of their least gram
 bytes by hash.  So every window of a text belongs to the gram that is least in it, and equal
 windows of different documents meet at that gram's hash, whatever surrounds them.
 Neighbouring windows of one gram form a segment.  Equal segments are settled as a whole, by
-the smallest document id; only where segments of one gram differ, as at the ends of a long
-match, the smallest document's segments of each kind are compared window by window.  Only hashes are exchanged, never texts.
+the smallest document id; for these, only hashes are exchanged.
+
+Where the segments of one gram differ, as at the ends of a long match, the text around the gram
+follows.  A run-length index of these texts is built: the windows in the order of what follows
+their first byte, as in a Burrows-Wheeler transform, with one entry for each run of the same
+byte before the same text, and the smallest document of the run as its sample.  The segments
+are then streamed through the index from right to left, and each window is marked whose run
+has a smaller document.
 """
 
 from __future__ import annotations
@@ -18,11 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.llm.common import free_name, read_rows, saved, widened
+from clientele.llm.common import free_name, read_rows, sliced, widened
 
 LENGTH, GRAM = 50, 20
 FACTOR = 0x9E3779B97F4A7C15
-MARKS = "doc bigint, start int, windows int"
 
 
 @lru_cache(maxsize=1)
@@ -64,19 +69,47 @@ class Hashed:
         return start, windows, grams[at[start]], content
 
 
-def _packed(columns: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
-    """One row per bucket of ``gram``, with its values as arrays."""
-    bucket = (columns["gram"] >> np.uint64(20)) % np.uint64(buckets)
+def _bytes_of(values: np.ndarray, width: int) -> bytes:
+    """The ``width`` low bytes of unsigned numbers, all lowest bytes first."""
+    return values.view(np.uint8).reshape(len(values), -1)[:, :width].T.tobytes()
+
+
+def _numbers_of(data: bytes, width: int) -> np.ndarray:
+    wide = np.zeros((len(data) // width, 8), np.uint8)
+    wide[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
+    return wide.view(np.int64).ravel()
+
+
+#: Bytes kept of a segment's gram hash (its bucket tells more of it), content hash, start and number of windows.
+WIDTHS = (5, 6, 4, 1)
+SEGMENTS = "bucket bigint, segments binary, docs array<bigint>, times array<int>"
+
+
+def _packed(gram: np.ndarray, content: np.ndarray, start: np.ndarray, windows: np.ndarray, doc: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """One row per bucket of ``gram`` with the segments that fall in it, document by document."""
+    bucket = ((gram >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
+    columns, doc = [c[order] for c in (gram, content, start, windows)], doc[order]
     found, first = np.unique(bucket[order], return_index=True)
-    ends = pa.array(np.append(first, len(order)), pa.int32())
-    arrays = [pa.ListArray.from_arrays(ends, pa.array(np.ascontiguousarray(c[order]).view(np.int64) if c.itemsize == 8 else c[order])) for c in columns.values()]
-    return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), *arrays], names=["bucket", *columns])
+    rows = []
+    for low, high in zip(first, [*first[1:], len(order)]):
+        new = np.flatnonzero(np.diff(doc[low:high], prepend=~doc[low]))
+        rows.append((b"".join(_bytes_of(c[low:high], w) for c, w in zip(columns, WIDTHS)), doc[low:high][new], np.diff(new, append=high - low).astype(np.int32)))
+    kinds = pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())
+    return pa.RecordBatch.from_arrays([pa.array(found), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))], names=["bucket", "segments", "docs", "times"])
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
-    """All values of a partition's packed rows, column by column without the bucket."""
-    parts = [[c.flatten().to_numpy() for c in b.columns[1:]] for b in batches]
+    """gram with its bucket, content, start, windows and doc of all segments of a partition."""
+    parts = []
+    for batch in batches:
+        for bucket, data, docs, times in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), batch.column(3)):
+            data, n, at, columns = data.as_py(), sum(WIDTHS), 0, []
+            for width in WIDTHS:
+                columns.append(_numbers_of(data[at : at + width * (len(data) // n)], width))
+                at += width * (len(data) // n)
+            columns[0] |= bucket << 40
+            parts.append([*columns, np.repeat(docs.values.to_numpy(), times.values.to_numpy())])
     return [np.concatenate(c) for c in zip(*parts)]
 
 
@@ -90,67 +123,128 @@ def _first_holders(keys: list[np.ndarray], docs: np.ndarray) -> tuple[np.ndarray
     return order, docs[order][np.flatnonzero(new)][np.cumsum(new) - 1], new
 
 
+def _marks(doc: np.ndarray, start: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
+    """One row per document with the starts and lengths of its runs of windows."""
+    order = np.argsort(doc, kind="stable")
+    doc, start, windows = doc[order], start[order].astype(np.int32), windows[order].astype(np.int32)
+    first = np.flatnonzero(np.diff(doc, prepend=~doc[:1]))
+    ends = pa.array([*first, len(doc)], pa.int32())
+    return pa.RecordBatch.from_arrays([pa.array(doc[first]), *(pa.ListArray.from_arrays(ends, pa.array(c)) for c in (start, windows))], names=["doc", "start", "windows"])
+
+
+class RunIndex:
+    """Which windows of ``length`` bytes some texts hold, and the smallest document of each.
+
+    Windows stand in the order of the bytes after their first one.  Equal first bytes before
+    the same text make a run; only runs are kept, each with its smallest document and the
+    place of the window's own start, from which the next window to the left is found.
+    """
+
+    def __init__(self, texts: list[bytes], docs: np.ndarray, length: int):
+        self.rest = length - 1
+        sizes = np.array([len(t) for t in texts]) - self.rest + 1  # starts of what may follow a first byte
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        first = np.cumsum(sizes + self.rest - 1) - sizes - self.rest + 1
+        at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        follows = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, self.rest)[at]).view(f"S{self.rest}").ravel()
+        self.texts, place = np.unique(follows, return_inverse=True)
+        last = np.cumsum(sizes) - 1
+        left = np.delete(np.arange(len(at)), last)  # starts of whole windows
+        runs = place[left + 1] << 8 | data[at[left]]
+        order = np.lexsort([np.repeat(docs, sizes - 1), runs])
+        begins = np.flatnonzero(np.diff(runs[order], prepend=-1))
+        self.runs, self.smallest, self.own = runs[order][begins], np.repeat(docs, sizes - 1)[order][begins], place[left][order][begins]
+        self.texts = self.texts[ends := np.unique(place[last])]  # texts are entered at their ends only
+        self.ends = ends
+
+    def stream(self, texts: list[bytes]) -> np.ndarray:
+        """The smallest document of every window, a row for each text, from its last window to its first.
+
+        Only texts that the index holds can be streamed.  Rows of shorter texts end in the largest number.
+        """
+        found = np.full((len(texts), max(map(len, texts)) - self.rest), np.iinfo(np.int64).max)
+        sizes = np.array([len(t) for t in texts]) - self.rest
+        who = np.arange(len(texts))
+        place = self.ends[np.searchsorted(self.texts, np.array([t[-self.rest :] for t in texts], f"S{self.rest}"))]
+        data, end = np.frombuffer(b"".join(texts), np.uint8), np.cumsum(sizes + self.rest)
+        for step in range(found.shape[1]):
+            who, place = who[go := sizes[who] > step], place[go]
+            run = np.searchsorted(self.runs, place << 8 | data[end[who] - self.rest - 1 - step])
+            found[who, step], place = self.smallest[run], self.own[run]
+        return found
+
+
 def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Runs of windows (``doc``, ``start``, ``windows``) that a smaller document holds as well.
+    """Runs of windows that a smaller document holds as well: ``doc`` with arrays ``start`` and ``windows``.
 
-    docs: an integer id and a binary text.
+    docs: an integer id and a text.  A document may have several rows.
     """
-    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 4 * docs.sparkSession.sparkContext.defaultParallelism)
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), docs.sparkSession.sparkContext.defaultParallelism)
+    key, text = docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches, 2000):
             found = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if text.is_valid and len(data := text.as_py()) >= length:
+            for doc, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if doc is not None and value.is_valid and len(data := value.as_py().encode()) >= length:
                     start, windows, gram, content = Hashed(data).segments(length)
-                    found.append((gram, content, np.full(len(start), doc, np.int64), start.astype(np.int32), windows.astype(np.int32)))
+                    found.append((gram, content, start, windows, np.full(len(start), doc, np.int64)))
             if found:
-                yield _packed(dict(zip(("gram", "content", "doc", "start", "windows"), map(np.concatenate, zip(*found)))), buckets)
+                yield _packed(*map(np.concatenate, zip(*found)), buckets)
 
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def settled(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
+        """gram, doc, start and windows of segments, whether all go, and whether their windows are open."""
         if not (columns := _gathered(batches)):
-            return
-        gram, content, doc, start, windows = columns
+            return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, bool),) * 2
+        gram, content, start, windows, doc = columns
         order, first, new = _first_holders([gram, content], doc)
         gram, doc, start, windows = gram[order], doc[order], start[order], windows[order]
-        whole = doc > first
         kinds = np.flatnonzero(new)
         same = gram[kinds][1:] == gram[kinds][:-1]
         differs = np.append(same, False) | np.insert(same, 0, False)
-        mixed = np.flatnonzero(~whole & differs[np.cumsum(new) - 1])  # all places in a kind's smallest document
-        rows = np.concatenate([np.flatnonzero(whole), mixed])
-        open_ = np.repeat([False, True], [whole.sum(), len(mixed)])
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (doc[rows], start[rows], windows[rows], gram[rows], open_)], names=["doc", "start", "windows", "gram", "open"])
-
-    packed = docs.mapInArrow(cut, "bucket bigint, gram array<bigint>, content array<bigint>, doc array<bigint>, start array<int>, windows array<int>")
-    met = saved(packed.repartition(buckets, "bucket").mapInArrow(settle, f"{MARKS}, gram bigint, open boolean"))
-
-    def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for doc, text, parts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                start, windows, gram = (parts.values.field(i).to_numpy() for i in range(3))
-                at = np.repeat(start - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
-                found.append((np.repeat(gram, windows).view(np.uint64), Hashed(text.as_py()).parts(at, at + length), np.full(len(at), doc, np.int64), at.astype(np.int32)))
-            if found:
-                yield _packed(dict(zip(("gram", "content", "doc", "start"), map(np.concatenate, zip(*found)))), buckets)
+        return gram, doc, start, windows, doc > first, (doc == first) & differs[np.cumsum(new) - 1]
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, doc, start, windows, gone, _ = settled(batches)
+        yield _marks(doc[gone], start[gone], windows[gone])
+
+    def mixed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gram, doc, start, windows, _, open_ = settled(batches)
+        yield pa.RecordBatch.from_arrays([pa.array(c[open_]) for c in (doc, start, windows, gram)], names=["doc", "start", "windows", "gram"])
+
+    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The texts of open segments."""
+        for batch in sliced(batches):
+            rows = []
+            for doc, value, parts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                if parts.is_valid:
+                    data = value.as_py().encode()
+                    rows += [(p["gram"] >> 40, doc, p["start"], data[p["start"] : p["start"] + p["windows"] + length - 1]) for p in parts.as_py()]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], names=["bucket", "doc", "start", "piece"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (columns := _gathered(batches)):
+        table = pa.Table.from_batches(batches, pa.schema([("bucket", pa.int64()), ("doc", pa.int64()), ("start", pa.int64()), ("piece", pa.binary())]))
+        if not table.num_rows:
             return
-        gram, content, doc, start = columns
-        order, first, _ = _first_holders([gram, content], doc)
-        later = order[doc[order] > first]
-        later = later[np.lexsort([start[later], doc[later]])]
-        doc, start = doc[later], start[later]
-        begins = np.flatnonzero((np.diff(doc, prepend=-1) != 0) | (np.diff(start, prepend=-9) != 1)) if len(doc) else np.zeros(0, int)
-        yield pa.RecordBatch.from_arrays([pa.array(doc[begins]), pa.array(start[begins]), pa.array(np.diff(begins, append=len(doc)).astype(np.int32))], names=["doc", "start", "windows"])
-
-    key, text = docs.columns
-    parts = met.where("open").groupBy("doc").agg(F.collect_list(F.struct("start", "windows", "gram")).alias("parts"))
-    unsettled = docs.join(parts, F.col(key) == F.col("doc")).select("doc", text, "parts")
-    packed = unsettled.mapInArrow(windows_of, "bucket bigint, gram array<bigint>, content array<bigint>, doc array<bigint>, start array<int>")
-    return met.where("not open").select("doc", "start", "windows").unionByName(packed.repartition(buckets, "bucket").mapInArrow(compare, MARKS))
+        doc, start, pieces = table.column("doc").to_numpy(), table.column("start").to_numpy(), table.column("piece").to_pylist()
+        holders: dict[bytes, int] = {}
+        for piece, holder in zip(pieces, doc.tolist()):
+            holders[piece] = min(holder, holders.get(piece, holder))
+        index = RunIndex(list(holders), np.array(list(holders.values())), length)
+        for i in range(0, len(pieces), 100_000):
+            part = slice(i, i + 100_000)
+            row, step = np.nonzero(index.stream(pieces[part]) < doc[part, None])
+            if len(row):
+                at = start[part][row] + np.array([len(p) for p in pieces[part]])[row] - length - step
+                yield _marks(doc[part][row], at, np.ones(len(row), np.int32))
+
+    runs = "doc bigint, start array<int>, windows array<int>"
+    segments = docs.mapInArrow(cut, SEGMENTS).repartition(buckets, "bucket")
+    parts = segments.mapInArrow(mixed, "doc bigint, start bigint, windows bigint, gram bigint").groupBy("doc").agg(F.collect_list(F.struct("start", "windows", "gram")).alias("parts"))
+    texts = docs.join(parts, F.col(key) == F.col("doc"), "left").select(key, text, "parts")  # joined as the result is, so that texts are exchanged once
+    pieces = texts.mapInArrow(around, "bucket bigint, doc bigint, start bigint, piece binary").repartition(buckets, "bucket")
+    return segments.mapInArrow(whole, runs).unionByName(pieces.mapInArrow(compare, runs))
 
 
 def drop_repeats(docs: DataFrame, key: str, text: str, length: int = LENGTH) -> DataFrame:
@@ -162,21 +256,20 @@ def drop_repeats(docs: DataFrame, key: str, text: str, length: int = LENGTH) ->
     Columns of those four names are replaced; all others are kept.
     """
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept")
-    rows = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).cast("binary").alias("text")).where("id is not null")
     doc, gone = free_name(docs, "_doc"), free_name(docs, "_gone")
-    marks = repeated_windows(rows, length).groupBy(F.col("doc").alias(doc)).agg(F.collect_list(F.struct("start", "windows")).alias(gone))
-    joined = docs.join(marks, F.col(key).cast("bigint") == F.col(doc), "left").drop(doc)
+    marks = repeated_windows(docs.select(key, text), length).groupBy(F.col("doc").alias(doc)).agg(F.collect_list(F.struct("start", "windows")).alias(gone))
+    joined = docs.join(marks, F.col(key) == F.col(doc), "left").drop(doc)
     schema, at, n = widened(docs, "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"), docs.columns.index(text), len(docs.columns)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             out = []
             for whole, parts in zip(batch.column(at), batch.column(n)):
                 data = (whole.as_py() or "").encode()
                 if not parts.is_valid:
                     out.append((len(data), 0, 0, data))
                     continue
-                start, windows = (parts.values.field(i).to_numpy() for i in range(2))
+                start, windows = (parts.values.field(i).flatten().to_numpy() for i in range(2))
                 cover = np.bincount(start, minlength=len(data) + 1) - np.bincount(start + windows + length - 1, minlength=len(data) + 1)
                 covered = np.cumsum(cover)[: len(data)] > 0
                 kept = np.frombuffer(data, np.uint8)[~covered].tobytes()
