@@ -124,12 +124,7 @@ def _first_holders(keys: list[np.ndarray], docs: np.ndarray) -> tuple[np.ndarray
 
 
 def _marks(doc: np.ndarray, start: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
-    """One row per document with the starts and lengths of its runs of windows."""
-    order = np.argsort(doc, kind="stable")
-    doc, start, windows = doc[order], start[order].astype(np.int32), windows[order].astype(np.int32)
-    first = np.flatnonzero(np.diff(doc, prepend=~doc[:1]))
-    ends = pa.array([*first, len(doc)], pa.int32())
-    return pa.RecordBatch.from_arrays([pa.array(doc[first]), *(pa.ListArray.from_arrays(ends, pa.array(c)) for c in (start, windows))], names=["doc", "start", "windows"])
+    return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32))], names=["doc", "start", "windows"])
 
 
 class RunIndex:
@@ -175,9 +170,9 @@ class RunIndex:
 
 
 def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Runs of windows that a smaller document holds as well: ``doc`` with arrays ``start`` and ``windows``.
+    """Runs of windows (``doc``, ``start``, ``windows``) that a smaller document holds as well.
 
-    docs: an integer id and a text.  A document may have several rows.
+    docs: an integer id and a text.
     """
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), docs.sparkSession.sparkContext.defaultParallelism)
     key, text = docs.columns
@@ -235,11 +230,12 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for i in range(0, len(pieces), 100_000):
             part = slice(i, i + 100_000)
             row, step = np.nonzero(index.stream(pieces[part]) < doc[part, None])
-            if len(row):
-                at = start[part][row] + np.array([len(p) for p in pieces[part]])[row] - length - step
-                yield _marks(doc[part][row], at, np.ones(len(row), np.int32))
+            new = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(step, prepend=-1) != 1))
+            size, row = np.diff(new, append=len(row)), row[new]
+            last = start[part][row] + np.array([len(p) for p in pieces[part]])[row] - length - step[new]  # steps go left
+            yield _marks(doc[part][row], last - size + 1, size)
 
-    runs = "doc bigint, start array<int>, windows array<int>"
+    runs = "doc bigint, start int, windows int"
     segments = docs.mapInArrow(cut, SEGMENTS).repartition(buckets, "bucket")
     parts = segments.mapInArrow(mixed, "doc bigint, start bigint, windows bigint, gram bigint").groupBy("doc").agg(F.collect_list(F.struct("start", "windows", "gram")).alias("parts"))
     texts = docs.join(parts, F.col(key) == F.col("doc"), "left").select(key, text, "parts")  # joined as the result is, so that texts are exchanged once
@@ -269,7 +265,7 @@ def drop_repeats(docs: DataFrame, key: str, text: str, length: int = LENGTH) ->
                 if not parts.is_valid:
                     out.append((len(data), 0, 0, data))
                     continue
-                start, windows = (parts.values.field(i).flatten().to_numpy() for i in range(2))
+                start, windows = (parts.values.field(i).to_numpy() for i in range(2))
                 cover = np.bincount(start, minlength=len(data) + 1) - np.bincount(start + windows + length - 1, minlength=len(data) + 1)
                 covered = np.cumsum(cover)[: len(data)] > 0
                 kept = np.frombuffer(data, np.uint8)[~covered].tobytes()
