@@ -17,30 +17,22 @@ def fill_periods(
     period: str,
     values: Sequence[str],
     unit: str = "month",
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """One row per ``key`` and every period from its first to its last, idle ones included.
 
     ``df`` holds at most one row per (key, period), period being the first day of a
-    calendar ``unit``.  Each key's rows are gathered into a map (bounded by the number
-    of periods in its history, not by its row count), the full period sequence is
-    generated with ``sequence`` and exploded, and missing periods get 0 for every
-    value column.  The output stays partitioned by ``key``, so a following window on
-    ``key`` needs no further shuffle.
+    calendar ``unit``.  Each row is repeated up to the key's next one; in the periods added,
+    the ``values`` are 0 and the ``carried`` columns, such as balances, keep what the row had.
+    The output stays partitioned by ``key``, so a window on ``key`` needs no further shuffle.
     """
     step = F.expr(f"INTERVAL {_STEP[unit]}")
-    packed = df.groupBy(key).agg(
-        F.min(period).alias("_first"),
-        F.max(period).alias("_last"),
-        F.map_from_entries(F.collect_list(F.struct(period, F.struct(*values)))).alias("_m"),
-    )
-    filled = packed.select(
-        key, "_m", F.explode(F.sequence(F.col("_first"), F.col("_last"), step)).alias(period)
-    )
-    return filled.select(
-        key,
-        period,
-        *[F.coalesce(F.col("_m")[F.col(period)][v], F.lit(0)).alias(v) for v in values],
-    )
+    following = F.lead(period).over(Window.partitionBy(key).orderBy(period))
+    until = F.coalesce((following - step).cast("date"), F.col(period))
+    each = df.select(key, F.col(period).alias("_own"), *values, *carried, until.alias("_until"))
+    each = each.select("*", F.explode(F.sequence("_own", "_until", step)).alias(period))
+    own = F.col(period) == F.col("_own")
+    return each.select(key, period, *[F.coalesce(F.when(own, F.col(v)), F.lit(0)).alias(v) for v in values], *carried)
 
 
 def running_total(df: DataFrame, key: str, order: str, value: str, out: str) -> DataFrame:
@@ -67,6 +59,5 @@ def running_balance(
     """
     amt = F.col(amount) if isinstance(amount, str) else amount
     nets = df.groupBy(key, F.trunc(F.col(at), unit).alias("period")).agg(F.sum(amt).cast("long").alias("net"))
-    if fill_gaps:
-        nets = fill_periods(nets, key, "period", ["net"], unit)
-    return running_total(nets, key, "period", "net", out)
+    balances = running_total(nets, key, "period", "net", out)
+    return fill_periods(balances, key, "period", ["net"], unit, carried=[out]) if fill_gaps else balances

@@ -10,6 +10,7 @@ replaces both tables, so a job stopped midway and started again leaves each row
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -115,38 +116,39 @@ GROUP BY s.customer_id, s.plan_id, s.start_date
 """
 
 
-def _store(spark: SparkSession, valid: DataFrame, bad: DataFrame, out: str, name: str) -> DataFrame:
-    clean = os.path.join(out, name)
-    replace_table(bad, os.path.join(out, f"{name}_quarantine"))
-    replace_table(valid, clean)
+def _store(spark: SparkSession, raw: DataFrame, check: Callable[..., tuple[DataFrame, DataFrame]], dims: Sequence[DataFrame], out: str, name: str) -> DataFrame:
+    """Check the raw rows and write both outputs; the input is scanned once and kept meanwhile."""
+    clean, raw = os.path.join(out, name), raw.persist()
+    try:
+        valid, bad = check(raw, *dims)
+        replace_table(bad, os.path.join(out, f"{name}_quarantine"))
+        replace_table(valid, clean)
+    finally:
+        raw.unpersist()
     return read_current(spark, clean)
 
 
 def ingest_transactions(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Validate the ledger under ``root``; store clean and quarantined rows under ``out``."""
-    valid, bad = check_transactions(Tables(spark, root).customer_transactions)
-    return _store(spark, valid, bad, out, "customer_transactions")
+    return _store(spark, Tables(spark, root).customer_transactions, check_transactions, [], out, "customer_transactions")
 
 
 def ingest_purchases(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Validate purchases against the menu; store clean and quarantined rows under ``out``."""
     t = Tables(spark, root)
-    valid, bad = check_purchases(t.purchases, t.menu)
-    return _store(spark, valid, bad, out, "purchases")
+    return _store(spark, t.purchases, check_purchases, [t.menu], out, "purchases")
 
 
 def ingest_customer_nodes(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Validate allocations; store distinct clean rows and quarantined rows under ``out``."""
     t = Tables(spark, root)
-    valid, bad = check_customer_nodes(t.customer_nodes, t.regions)
-    return _store(spark, valid, bad, out, "customer_nodes")
+    return _store(spark, t.customer_nodes, check_customer_nodes, [t.regions], out, "customer_nodes")
 
 
 def ingest_subscriptions(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Validate plan changes; store each valid change once and quarantined rows under ``out``."""
     t = Tables(spark, root)
-    valid, bad = check_subscriptions(t.subscriptions, t.plans)
-    return _store(spark, valid, bad, out, "subscriptions")
+    return _store(spark, t.subscriptions, check_subscriptions, [t.plans], out, "subscriptions")
 
 
 def check_members(members: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -172,5 +174,4 @@ SELECT customer_id, MIN(join_date) AS join_date, COUNT(*) AS records FROM n WHER
 
 def ingest_members(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Repair card ids of members; store each member once and quarantined records under ``out``."""
-    valid, bad = check_members(Tables(spark, root).members)
-    return _store(spark, valid, bad, out, "members")
+    return _store(spark, Tables(spark, root).members, check_members, [], out, "members")

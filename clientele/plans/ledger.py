@@ -225,9 +225,10 @@ def customer_statement(transactions: DataFrame) -> DataFrame:
             F.col("txn_type").isNull() | ~F.col("txn_type").isin("deposit", "purchase", "withdrawal")
         ).alias("other_rows"),
     )
-    filled = fill_periods(per, "customer_id", "month", ["deposits", "purchases", "withdrawals", "other_rows"])
-    netted = filled.withColumn("net", F.col("deposits") - F.col("purchases") - F.col("withdrawals"))
-    out = running_total(netted, "customer_id", "month", "net", "closing_balance")
+    netted = per.withColumn("net", F.col("deposits") - F.col("purchases") - F.col("withdrawals"))
+    balances = running_total(netted, "customer_id", "month", "net", "closing_balance")
+    totals = ["deposits", "purchases", "withdrawals", "other_rows", "net"]
+    out = fill_periods(balances, "customer_id", "month", totals, carried=["closing_balance"])
     return out.select(
         "customer_id",
         "month",

@@ -32,6 +32,11 @@ LEDGER_KINDS = ("deposits", "purchases", "withdrawals")
 # Ledger: behaviour segments
 # ---------------------------------------------------------------------------------
 
+def _nothing(df: DataFrame, schema: str) -> DataFrame:
+    """An empty result, for a model that has no row to learn from."""
+    return df.sparkSession.createDataFrame([], schema)
+
+
 def _signed_log(c):
     return F.signum(c) * F.log1p(F.abs(c))
 
@@ -64,6 +69,8 @@ def customer_segments(transactions: DataFrame, k: int = 4, seed: int = 7) -> Dat
     # KMeans passes over its input once per iteration: a reliable checkpoint (in the
     # cluster's checkpoint folder) keeps it from recomputing the statements each time.
     vec = checkpointed(VectorAssembler(inputCols=cols, outputCol="_raw").transform(feats))
+    if vec.isEmpty():
+        return _nothing(vec, "customer_id bigint, segment int, months bigint, deposits_per_month double, purchases_per_month double, withdrawals_per_month double, closing_balance bigint")
     scaled = StandardScaler(inputCol="_raw", outputCol="_f", withMean=True, withStd=True).fit(vec).transform(vec)
     model = KMeans(k=k, seed=seed, featuresCol="_f", predictionCol="segment", maxIter=50).fit(scaled)
     return model.transform(scaled).select(
@@ -118,6 +125,8 @@ def spend_forecast(transactions: DataFrame) -> DataFrame:
     """
     feats = checkpointed(_lag_features(_to_last_month(customer_statement(transactions))))
     last = feats.where(F.col(f"{LEDGER_KINDS[0]}_next").isNull())
+    if feats.where(F.col(f"{LEDGER_KINDS[0]}_next").isNotNull()).isEmpty():  # no month has a next one: the last month's values stand
+        return last.select("customer_id", F.add_months("month", 1).alias("month"), *[F.col(f"{x}_0").alias(x) for x in LEDGER_KINDS])
     for x in LEDGER_KINDS:
         inputs = [f"{x}_0", f"{x}_1", f"{x}_2", f"{x}_mean", "n"]
         asm = VectorAssembler(inputCols=inputs, outputCol="_f")
@@ -146,6 +155,8 @@ def next_item_model(purchases: DataFrame, menu: DataFrame, k: int = 5, rank: int
     users = dense_index(counts, "customer_id", "u")
     items = dense_index(counts, "product_id", "i")
     ratings = checkpointed(counts.join(users, "customer_id").join(items, "product_id"))
+    if ratings.isEmpty():
+        return _nothing(ratings, "customer_id string, product_id bigint, product_name string, rank int, score double")
     als = ALS(
         userCol="u", itemCol="i", ratingCol="n", implicitPrefs=True, rank=rank, maxIter=10,
         regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop", nonnegative=True,
@@ -219,6 +230,8 @@ def churn_model(subs: DataFrame, plans: DataFrame | None = None, horizon_months:
         .withColumn("label", F.lit(1.0))
     )
     train = checkpointed(_churn_features(subs, train_at).join(churned, "customer_id", "left").fillna(0.0, ["label"]))
+    if train.isEmpty():
+        return _nothing(train, "customer_id bigint, plan_id bigint, churn_score double")
     asm = VectorAssembler(inputCols=_CHURN_INPUTS, outputCol="_f")
     model = LogisticRegression(featuresCol="_f", labelCol="label", regParam=0.01, maxIter=100).fit(asm.transform(train))
     scored = model.transform(asm.transform(_churn_features(subs, as_of)))

@@ -103,5 +103,5 @@ def run_stream_churn_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_current_plan_merge(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return jobs.merge_current_plans(spark, t.subscriptions, t.plans, job_dir(spark, "current_plan"))
+    out, ckpt = _stream_dirs(spark, "current_plan")
+    return jobs.stream_current_plans(spark, table_files(root, "subscriptions"), Tables(spark, root).plans, out, ckpt)

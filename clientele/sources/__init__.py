@@ -3,7 +3,6 @@
 from clientele.sources.schemas import SCHEMAS, schema_of
 from clientele.sources.sinks import read_back, read_current, replace_table, write_new_table
 from clientele.sources.tables import Tables, read_table
-from clientele.sources.versioned import VersionedTable
 
 __all__ = [
     "SCHEMAS",
@@ -14,5 +13,4 @@ __all__ = [
     "read_current",
     "replace_table",
     "write_new_table",
-    "VersionedTable",
 ]

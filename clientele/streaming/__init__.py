@@ -1,21 +1,21 @@
-"""Incremental jobs: Structured Streaming over arriving files and batch-by-batch merges."""
+"""Incremental jobs: Structured Streaming over arriving files."""
 
 from clientele.streaming.jobs import (
-    merge_current_plans,
+    append_new,
     read_stream,
     stream_churn_events,
     stream_closing_balance,
+    stream_current_plans,
     stream_monthly_active,
     stream_points,
 )
-from clientele.sources.versioned import VersionedTable
 
 __all__ = [
-    "merge_current_plans",
+    "append_new",
     "read_stream",
     "stream_churn_events",
     "stream_closing_balance",
+    "stream_current_plans",
     "stream_monthly_active",
     "stream_points",
-    "VersionedTable",
 ]

@@ -1,13 +1,13 @@
 """Incremental jobs over arriving rows.
 
-Sources are read with Structured Streaming's file source (a folder or glob of Parquet
-files, taken in arrival order) and the declared schema.  Aggregations that Spark can
-keep in its own fault-tolerant state store (sums and counts per key) are streaming
-aggregations in update mode; every micro-batch's changed keys, which carry their new
-*absolute* values, are upserted into a :class:`~clientele.sources.versioned.VersionedTable`
-inside ``foreachBatch``.  Because an upsert of absolute values is idempotent and the
-store skips batch ids it has already committed, a restart from the streaming checkpoint
-neither loses nor double counts rows.
+Each job streams a landing folder of Parquet files in arrival order and appends what the new
+rows contribute, in a narrow form, to a Parquet table.  The cost of a micro-batch follows its
+own rows alone.  The current result is one aggregation over that table; the function returns
+it, and it can be read at any time, also while a batch is written.
+
+Progress is kept by Spark: its file sink records which files belong to finished batches and
+readers take only those, so a restart from the checkpoint neither loses nor repeats rows.
+Late rows need no handling of their own, as they join the aggregation like all others.
 
 Every job runs with ``trigger(availableNow=True)``: it processes all rows available at
 start, in as many micro-batches as ``max_files_per_trigger`` gives, then stops.
@@ -15,26 +15,15 @@ start, in as many micro-batches as ``max_files_per_trigger`` gives, then stops.
 
 from __future__ import annotations
 
-import os
-import uuid
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from clientele.functions.dates import month_start
 from clientele.functions.ledger import signed_amount
 from clientele.sources.schemas import schema_of
-from clientele.sources.versioned import VersionedTable, is_done
-
 
-# Hash buckets of the per-customer result tables: a micro-batch rewrites only the
-# buckets its customers fall in, and each bucket is written by one task.  The count is
-# stored with a table and holds for it from then on.  Size it like
-# a shuffle partition count for the table's full size (for example 1024 for a table of
-# a billion rows); the default suits tables of a few million rows.
-KEY_BUCKETS = 16
 # Files that one micro-batch takes at most, so that a full landing folder is read in parts.
 FILES_PER_BATCH = 1000
 
@@ -47,41 +36,20 @@ def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trig
     return reader.parquet(source)
 
 
-def _run(stream: DataFrame, mode: str, sink, checkpoint: str) -> None:
-    def once(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # the sink reads a batch several times
-        try:
-            sink(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    q = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(once)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+def append_new(rows: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Append the rows that have arrived to the table at ``out``; returns the whole table."""
+    query = (
+        rows.writeStream.format("parquet").outputMode("append")
+        .option("path", out).option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True).start()
     )
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-
-
-def _replace_keys(current: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
-    """``current`` with the rows of ``changed``'s keys replaced by ``changed`` (NULL-safe keys)."""
-    cond = None
-    for k in keys:
-        c = current[k].eqNullSafe(changed[k])
-        cond = c if cond is None else cond & c
-    kept = current.join(changed.select(*keys), cond, "left_anti")
-    return kept.unionByName(changed.select(*current.columns))
-
-
-# ---------------------------------------------------------------------------------
-# Loyalty points
-# ---------------------------------------------------------------------------------
-
-POINTS_SCHEMA = T.StructType([T.StructField("customer_id", T.StringType()), T.StructField("points", T.LongType())])
+    query.awaitTermination()
+    try:
+        return rows.sparkSession.read.schema(rows.schema).parquet(out)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return rows.sparkSession.createDataFrame([], rows.schema)  # nothing has arrived yet
 
 
 def stream_points(
@@ -94,107 +62,39 @@ def stream_points(
     rate: int = 10,
     multiplier: int = 2,
     max_files_per_trigger: int | None = FILES_PER_BATCH,
-    buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
     """Reward points per card id, kept up to date as purchases arrive.
 
-    ``menu`` is static and joined to the stream map-side.  Returns the latest version.
+    ``menu`` is static and joined to the stream map-side.  The table holds the points that
+    each purchase earned.
     """
-    s = read_stream(spark, source, "purchases", max_files_per_trigger).select("customer_id", "product_id")
-    priced = s.join(menu.select("product_id", "price"), "product_id", "left")
-    earned = F.when(F.col("product_id") == bonus_id, F.col("price") * F.lit(rate * multiplier)).otherwise(
-        F.col("price") * F.lit(rate)
-    )
-    agg = priced.groupBy("customer_id").agg(F.sum(earned.cast("long")).alias("points"))
-    store = VersionedTable(spark, out, {"points": POINTS_SCHEMA}, bucketed={"points": ("customer_id", buckets)})
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        v = store.head()
-        if is_done(v, batch_id):
-            return
-        touched = store.touched("points", batch)
-        merged = _replace_keys(store.read("points", v, touched), batch, ["customer_id"])
-        store.commit(batch_id, {"points": merged}, base=v, touched={"points": touched})
-
-    _run(agg, "update", upsert, checkpoint)
-    return store.read("points")
-
-
-# ---------------------------------------------------------------------------------
-# Ledger balances
-# ---------------------------------------------------------------------------------
-
-BALANCE_SCHEMA = T.StructType([
-    T.StructField("customer_id", T.LongType()),
-    T.StructField("month", T.DateType()),
-    T.StructField("net", T.LongType()),
-    T.StructField("closing_balance", T.LongType()),
-])
+    bought = read_stream(spark, source, "purchases", max_files_per_trigger).select("customer_id", "product_id")
+    priced = bought.join(menu.select("product_id", "price"), "product_id", "left")
+    times = F.when(F.col("product_id") == bonus_id, F.lit(rate * multiplier)).otherwise(F.lit(rate))
+    earned = append_new(priced.select("customer_id", (F.col("price") * times).cast("long").alias("points")), out, checkpoint)
+    return earned.groupBy("customer_id").agg(F.sum("points").alias("points"))
 
 
 def stream_closing_balance(
-    spark: SparkSession,
-    source: str,
-    out: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = FILES_PER_BATCH,
-    buckets: int = KEY_BUCKETS,
+    spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """Monthly net and closing balance per account, maintained as ledger rows arrive.
 
-    A late row changes its own month's net (held in Spark's state store) and every
-    later closing balance of that account, so each batch recomputes the running
-    balances of the accounts it touched, over their (few) months only.
+    The table holds the signed amount of every ledger row; a late row changes its own
+    month's net and every later closing balance of that account.
     """
-    s = read_stream(spark, source, "customer_transactions", max_files_per_trigger)
-    agg = s.groupBy("customer_id", month_start(F.col("txn_date")).alias("month")).agg(
-        F.sum(signed_amount()).cast("long").alias("net")
+    entries = read_stream(spark, source, "customer_transactions", max_files_per_trigger).select(
+        "customer_id", month_start(F.col("txn_date")).alias("month"), signed_amount().cast("long").alias("amount")
     )
-    store = VersionedTable(spark, out, {"balances": BALANCE_SCHEMA}, bucketed={"balances": ("customer_id", buckets)})
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        v = store.head()
-        if is_done(v, batch_id):
-            return
-        touched = store.touched("balances", batch)
-        cur = store.read("balances", v, touched)
-        accounts = batch.select("customer_id").distinct()
-        nets = (
-            cur.join(accounts, "customer_id", "left_semi")
-            .select("customer_id", "month", "net")
-            .join(batch.select("customer_id", "month"), ["customer_id", "month"], "left_anti")
-            .unionByName(batch.select("customer_id", "month", "net"))
-        )
-        w = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-        fresh = nets.withColumn("closing_balance", F.sum("net").over(w).cast("long"))
-        kept = cur.join(accounts, "customer_id", "left_anti")
-        store.commit(
-            batch_id, {"balances": kept.unionByName(fresh.select(*cur.columns))}, base=v, touched={"balances": touched}
-        )
-
-    _run(agg, "update", upsert, checkpoint)
-    return store.read("balances")
-
-
-COUNTS_SCHEMA = T.StructType([
-    T.StructField("customer_id", T.LongType()),
-    T.StructField("month", T.DateType()),
-    T.StructField("dep", T.LongType()),
-    T.StructField("pur", T.LongType()),
-    T.StructField("wd", T.LongType()),
-])
-ACTIVE_SCHEMA = T.StructType([T.StructField("month", T.DateType()), T.StructField("customer_count", T.LongType())])
+    nets = append_new(entries, out, checkpoint).groupBy("customer_id", "month").agg(F.sum("amount").alias("net"))
+    so_far = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return nets.withColumn("closing_balance", F.sum("net").over(so_far))
 
 
 def _closes_at(month: Column, allowance_days: int) -> Column:
     return F.date_add(F.add_months(month, 1), allowance_days).cast("timestamp_ntz")
 
 
-def _qualifying(counts: DataFrame) -> DataFrame:
-    q = (F.col("dep") > 1) & ((F.col("pur") == 1) | (F.col("wd") == 1))
-    return counts.where(q).groupBy("month").agg(F.count(F.lit(1)).alias("customer_count"))
-
-
 def stream_monthly_active(
     spark: SparkSession,
     source: str,
@@ -203,78 +103,29 @@ def stream_monthly_active(
     allowance_days: int = 15,
     flush: bool = True,
     max_files_per_trigger: int | None = FILES_PER_BATCH,
-    buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
     """Per calendar month, accounts with more than one deposit and exactly one purchase
     or one withdrawal, emitted once the month is closed.
 
     A month closes ``allowance_days`` after its end (00:00 on the 16th of the next
-    month by default): rows loaded later are dropped.  The clock is the latest load
-    time seen.  Per-account counts live in Spark's state store; each batch upserts the
-    changed counts and appends the months its clock has closed.  With ``flush`` the
-    end of the input closes the remaining months.
+    month by default): rows loaded later are dropped on arrival, so a closed month never
+    changes.  The clock is the latest load time seen.  With ``flush`` the end of the input
+    closes the remaining months.
     """
-    s = read_stream(spark, source, "customer_transactions", max_files_per_trigger)
     month = month_start(F.col("txn_date"))
-    in_time = s.where(F.col("loaded_at") < _closes_at(month, allowance_days))
-    agg = in_time.groupBy("customer_id", month.alias("month")).agg(
-        F.count_if(F.col("txn_type") == "deposit").alias("dep"),
-        F.count_if(F.col("txn_type") == "purchase").alias("pur"),
-        F.count_if(F.col("txn_type") == "withdrawal").alias("wd"),
-        F.max("loaded_at").alias("seen"),
+    in_time = F.col("loaded_at") < _closes_at(month, allowance_days)
+    arrived = read_stream(spark, source, "customer_transactions", max_files_per_trigger).select(
+        "customer_id", month.alias("month"), F.when(in_time, F.col("txn_type")).alias("txn_type"), in_time.alias("in_time"), "loaded_at"
     )
-    store = VersionedTable(
-        spark, out, {"counts": COUNTS_SCHEMA, "active": ACTIVE_SCHEMA}, bucketed={"counts": ("customer_id", buckets)}
+    rows = append_new(arrived.where(F.col("in_time") | ~F.lit(flush)), out, checkpoint)  # late rows only move the clock
+    counts = rows.where("in_time").groupBy("customer_id", "month").agg(
+        *[F.count_if(F.col("txn_type") == kind).alias(kind) for kind in ("deposit", "purchase", "withdrawal")]
     )
-
-    def close(counts: DataFrame, active: DataFrame, clock) -> DataFrame:
-        open_months = counts.join(active.select("month"), "month", "left_anti")
-        if clock is not None:
-            open_months = open_months.where(_closes_at(F.col("month"), allowance_days) <= F.lit(clock))
-        return active.unionByName(_qualifying(open_months))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        v = store.head()
-        if is_done(v, batch_id):
-            return
-        clock = v.clock if v else None
-        seen = batch.agg(F.max("seen")).first()[0]
-        if seen is not None and (clock is None or seen > clock):
-            clock = seen
-        touched = store.touched("counts", batch)
-        counts = _replace_keys(store.read("counts", v, touched), batch.drop("seen"), ["customer_id", "month"])
-        active = store.read("active", v)
-        if clock is not None:
-            others = [b for b in (v.buckets("counts") if v else {}) if b not in touched]
-            everything = counts.unionByName(store.read("counts", v, others)) if others else counts
-            closed = close(everything, active, clock)
-        else:
-            closed = active
-        store.commit(batch_id, {"counts": counts, "active": closed}, clock, base=v, touched={"counts": touched})
-
-    _run(agg, "update", upsert, checkpoint)
-    active = store.read("active")
+    active = counts.where("deposit > 1 AND (purchase = 1 OR withdrawal = 1)").groupBy("month").agg(F.count(F.lit(1)).alias("customer_count"))
     if flush:
-        counts = store.read("counts")
-        return active.unionByName(_qualifying(counts.join(active.select("month"), "month", "left_anti")))
-    return active
-
-
-# ---------------------------------------------------------------------------------
-# Churn events
-# ---------------------------------------------------------------------------------
-
-EVENTS_SCHEMA = T.StructType([
-    T.StructField("customer_id", T.LongType()),
-    T.StructField("start_date", T.DateType()),
-    T.StructField("plan_id", T.LongType()),
-    T.StructField("is_churn", T.BooleanType()),
-])
-CHURN_SCHEMA = T.StructType([
-    T.StructField("customer_id", T.LongType()),
-    T.StructField("churn_date", T.DateType()),
-    T.StructField("left_plan_id", T.LongType()),
-])
+        return active
+    clock = rows.agg(F.max("loaded_at")).first()[0]
+    return active.where(_closes_at(F.col("month"), allowance_days) <= F.lit(clock).cast("timestamp_ntz"))
 
 
 def churn_events(events: DataFrame) -> DataFrame:
@@ -299,99 +150,34 @@ def stream_churn_events(
     out: str,
     checkpoint: str,
     max_files_per_trigger: int | None = FILES_PER_BATCH,
-    buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
     """Churn events, each with the plan the subscriber left, revised as late rows arrive.
 
-    Each batch adds its distinct dated events of known plans to the stored event set
-    and recomputes the churn events of the subscribers it touched.
+    The table holds the dated plan changes of known plans.
     """
-    s = read_stream(spark, source, "subscriptions", max_files_per_trigger)
+    changes = read_stream(spark, source, "subscriptions", max_files_per_trigger).where(F.col("start_date").isNotNull())
     known = plans.select("plan_id", (F.col("plan_name") == "churn").alias("is_churn"))
-    store = VersionedTable(
-        spark, out, {"events": EVENTS_SCHEMA, "churn": CHURN_SCHEMA},
-        bucketed={"events": ("customer_id", buckets), "churn": ("customer_id", buckets)},
-    )
+    dated = changes.join(known, "plan_id").select("customer_id", "start_date", "plan_id", "is_churn")
+    return churn_events(append_new(dated, out, checkpoint).distinct())
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        v = store.head()
-        if is_done(v, batch_id):
-            return
-        fresh = (
-            batch.where(F.col("start_date").isNotNull())
-            .join(known, "plan_id", "inner")
-            .select("customer_id", "start_date", "plan_id", "is_churn")
-            .distinct()
-        )
-        touched = store.touched("events", fresh)
-        events = store.read("events", v, touched).unionByName(fresh).distinct()
-        subscribers = fresh.select("customer_id").distinct()
-        recomputed = churn_events(events.join(subscribers, "customer_id", "left_semi"))
-        kept = store.read("churn", v, touched).join(subscribers, "customer_id", "left_anti")
-        store.commit(
-            batch_id, {"events": events, "churn": kept.unionByName(recomputed)},
-            base=v, touched={"events": touched, "churn": touched},
-        )
-
-    _run(s, "append", upsert, checkpoint)
-    return store.read("churn")
-
-
-# ---------------------------------------------------------------------------------
-# Current plan, merged batch by batch
-# ---------------------------------------------------------------------------------
-
-CURRENT_PLAN_SCHEMA = T.StructType([
-    T.StructField("customer_id", T.LongType()),
-    T.StructField("plan_id", T.LongType()),
-    T.StructField("plan_name", T.StringType()),
-    T.StructField("start_date", T.DateType()),
-])
-
-def _latest_per_customer(rows: DataFrame) -> DataFrame:
-    best = F.max(F.struct("start_date", "plan_id", "plan_name")).alias("b")
-    return rows.groupBy("customer_id").agg(best).select(
-        "customer_id", "b.plan_id", "b.plan_name", "b.start_date"
-    )
 
-
-def merge_current_plans(
-    spark: SparkSession, subs: DataFrame, plans: DataFrame, out: str, batch_unit: str = "month"
+def stream_current_plans(
+    spark: SparkSession,
+    source: str,
+    plans: DataFrame,
+    out: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep a table of each subscriber's current plan, applying plan changes in load
-    batches (``loaded_at`` truncated to ``batch_unit``) in load order.
-
-    Only rows of a known plan with a start date apply.  A batch keeps, per subscriber,
-    the later of the stored row and the batch's latest row by (start_date, plan_id),
-    so an older late row changes nothing and the result does not depend on batch
-    boundaries.  The latest load time applied is stored with the table.  A restart takes
-    up the load period it lies in once more, as rows may have arrived since; applying a
-    row twice changes nothing.
-
-    The applicable rows are first staged once, partitioned by load batch, so each
-    batch reads only its own partition instead of scanning the source again.  The list
-    of batch keys (one per load period) is the only thing brought to Spark's driver.
+    """Each subscriber's current plan, kept up to date as plan changes arrive.
+
+    Only changes to a known plan with a start date apply.  The last one by start date, then
+    plan id, counts, so an older late row changes nothing and batch boundaries do not matter.
     """
-    store = VersionedTable(spark, out, {"current": CURRENT_PLAN_SCHEMA})
-    done = store.head()
-    rows = subs.where(F.col("start_date").isNotNull())
-    if done is not None and done.clock is not None:
-        rows = rows.where(F.col("loaded_at") >= F.date_trunc(batch_unit, F.lit(done.clock)).cast("timestamp_ntz"))
-    valid = rows.join(plans.select("plan_id", "plan_name"), "plan_id", "inner")
-    unit_start = F.date_trunc(batch_unit, F.col("loaded_at")).cast("timestamp_ntz")
-    # A fresh staging folder per run: earlier runs' files are never touched.
-    staging = os.path.join(out, f"_staged-{uuid.uuid4().hex[:12]}")
-    staged = valid.select(
-        *CURRENT_PLAN_SCHEMA.names, "loaded_at", F.date_format(unit_start, "yyyyMMddHHmmss").cast("long").alias("batch")
-    ).repartition("batch", F.pmod(F.xxhash64("customer_id"), F.lit(8)))
-    staged.write.mode("errorifexists").partitionBy("batch").parquet(staging)
-    batches = spark.read.schema(staged.schema).parquet(staging)
-    keys = batches.groupBy("batch").agg(F.max("loaded_at").alias("clock")).orderBy("batch").collect()
-    for key in keys:
-        batch = batches.where(F.col("batch") == F.lit(key["batch"])).select(*CURRENT_PLAN_SCHEMA.names)
-        merged = _latest_per_customer(store.read("current", done).unionByName(batch))
-        done = store.commit(done.version + 1 if done else 1, {"current": merged}, key["clock"])
-    return store.read("current", done)
+    changes = read_stream(spark, source, "subscriptions", max_files_per_trigger).where(F.col("start_date").isNotNull())
+    applied = changes.join(plans.select("plan_id", "plan_name"), "plan_id").select("customer_id", "start_date", "plan_id", "plan_name")
+    last = append_new(applied, out, checkpoint).groupBy("customer_id").agg(F.max(F.struct("start_date", "plan_id", "plan_name")).alias("last"))
+    return last.select("customer_id", "last.plan_id", "last.plan_name", "last.start_date")
 
 
 # What each incremental job holds once every row has been processed, stated over the

@@ -77,3 +77,11 @@ def test_churn_scores_rank_held_out_churners(spark):
     pro = [r["churn_score"] for r in scores if r["plan_id"] == 2]
     assert len(basic) == 3 and len(pro) == 30
     assert min(basic) > max(pro)
+
+
+def test_models_of_empty_tables_are_empty(spark):
+    ledger, bought, menu = (frame(spark, t, []) for t in ("customer_transactions", "purchases", "menu"))
+    assert models.customer_segments(ledger).count() == 0
+    assert models.spend_forecast(ledger).count() == 0
+    assert models.next_item_model(bought, menu).count() == 0
+    assert models.churn_model(frame(spark, "subscriptions", [])).count() == 0

@@ -95,35 +95,34 @@ def test_churn_events_revised_by_late_rows(spark, scratch):
     assert rows(got) == [(1, d("2020-02-01"), 1), (2, d("2020-03-01"), 2)]
 
 
-def test_current_plan_merge_is_independent_of_batches(spark, scratch):
+def test_current_plans_do_not_depend_on_batches(spark, scratch):
     s, p = subscription_tables(spark, {
         1: [(0, "2020-01-01"), (1, "2020-01-08")],
         2: [(0, "2020-01-01"), (7, "2020-05-01"), (2, None)],
     })
     # An older row loaded late must not replace the stored later one.
     late = frame(spark, "subscriptions", [(1, 0, d("2019-12-01"), ts("2021-01-01T00:00:00"))])
-    s = s.unionByName(late)
+    src = os.path.join(scratch, "landing")
+    land(s.unionByName(late), src, 3)
     want = [(1, 1, "basic monthly", d("2020-01-08")), (2, 0, "trial", d("2020-01-01"))]
-    by_month = jobs.merge_current_plans(spark, s, p, os.path.join(scratch, "m"), batch_unit="month")
-    by_day = jobs.merge_current_plans(spark, s, p, os.path.join(scratch, "d"), batch_unit="day")
-    assert rows(by_month) == want and rows(by_day) == want
-    # A rerun resumes after the last applied batch and changes nothing.
-    assert rows(jobs.merge_current_plans(spark, s, p, os.path.join(scratch, "m"), batch_unit="month")) == want
-
-
-def test_a_small_batch_rewrites_only_its_buckets(spark, scratch):
-    from clientele.sources.versioned import VersionedTable
-
-    schema = jobs.POINTS_SCHEMA
-    store = VersionedTable(spark, os.path.join(scratch, "t"), {"points": schema}, bucketed={"points": ("customer_id", 8)})
-    first = spark.createDataFrame([(f"C{i:03d}", i) for i in range(200)], schema)
-    c1 = store.commit(1, {"points": first}, touched={"points": store.touched("points", first)})
-    change = spark.createDataFrame([("C007", 1000)], schema)
-    touched = store.touched("points", change)
-    merged = jobs._replace_keys(store.read("points", c1, touched), change, ["customer_id"])
-    c2 = store.commit(2, {"points": merged}, base=c1, touched={"points": touched})
-    layout = c2.buckets("points")
-    assert len(touched) == 1 and layout[touched[0]] == c2.folder
-    assert all(f == c1.folder for b, f in layout.items() if b != touched[0])
-    got = {r["customer_id"]: r["points"] for r in store.read("points").collect()}
-    assert len(got) == 200 and got["C007"] == 1000 and got["C008"] == 8
+    for files in (1, None):
+        out, ckpt = os.path.join(scratch, f"t{files}"), os.path.join(scratch, f"c{files}")
+        assert rows(jobs.stream_current_plans(spark, src, p, out, ckpt, files)) == want
+    # Running again with nothing new changes nothing.
+    assert rows(jobs.stream_current_plans(spark, src, p, out, ckpt)) == want
+
+
+def test_monthly_active_stream_holds_open_months_back(spark, scratch):
+    """The late row of April is dropped but tells that January and February are over."""
+    rows_in = [(c, f"2020-{m:02d}-{day:02d}", t, 5, f"2020-{m:02d}-{day:02d}T09:00:00") for c in (1, 2) for m in (1, 2, 4) for day, t in ((1, "deposit"), (2, "deposit"), (3, "purchase"))]
+    tx = frame(spark, "customer_transactions", [(c, d(a), t, v, ts(l)) for c, a, t, v, l in [*rows_in, (1, "2020-01-09", "deposit", 5, "2020-04-04T00:00:00")]])
+    src = os.path.join(scratch, "landing")
+    land(tx, src, 2)
+    got = jobs.stream_monthly_active(spark, src, os.path.join(scratch, "t"), os.path.join(scratch, "c"), flush=False, max_files_per_trigger=1)
+    assert rows(got) == [(d("2020-01-01"), 2), (d("2020-02-01"), 2)]
+
+
+def test_nothing_arrived_gives_an_empty_result(spark, scratch):
+    src = os.path.join(scratch, "landing")
+    os.makedirs(src)
+    assert jobs.stream_closing_balance(spark, src, os.path.join(scratch, "t"), os.path.join(scratch, "c")).count() == 0
