@@ -1,95 +1,94 @@
 """Removing blocks of lines that a later document shares with an earlier one.
 
-Every line's first holder is the document with the smallest id that has it.  A document is
-aligned with each first holder of its lines, by all lines that the two share.  An alignment is a patience diff: lines, each
-with a number that tells its repeats in one document apart, are matched in the order of the
-longest run that rises in both documents.  Blocks of matched neighbours that hold enough
-words are deleted from the later document.  Each line has one first holder, so a document
-has no more partners than lines, also with a line that stands in a third of all documents.
+A block is a run of lines, blank ones aside, with enough words; the shortest ones that start or
+end at each line stand for all longer ones.  They are rarer than single lines, so documents
+with a block in common do overlap.  Each document meets the first holder of every block it
+has, however many hold it, so it has no more partners than lines.  The two are aligned as in a
+patience diff: their common blocks are dealt out into chains that rise in both documents, and
+the lines of all chains are deleted from the later one.  Moved blocks only start a new chain.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.llm.common import free_name, read_rows, saved, widened
+from clientele.llm.common import free_name, read_rows, saved, sliced, widened
 
 #: Words that a block of shared lines must hold to be deleted.
 LEAST_WORDS = 10
 
 
-def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc, place among the lines that are not blank, key and words of every such line."""
-    for batch in batches:
-        docs, places, keys, words = [], [], [], []
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            seen: Counter = Counter()
-            for place, parts in enumerate(filter(None, (line.split() for line in (text or "").split("\n")))):
-                line = " ".join(parts)
-                seen[line] += 1
-                docs.append(doc)
-                places.append(place)
-                keys.append(xxhash.xxh3_64_intdigest(line, seen[line]) - (1 << 63))
-                words.append(len(parts))
-        yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(places, pa.int32()), pa.array(keys, pa.int64()), pa.array(words, pa.int32())], names=["doc", "place", "line", "words"])
-
-
-def rising(values: list[int]) -> list[int]:
-    """Indexes of a longest strictly rising run of ``values`` (patience sorting)."""
-    tops, at, before = [], [], []
-    for i, v in enumerate(values):
-        pile = bisect_left(tops, v)
-        before.append(at[pile - 1] if pile else -1)
-        tops[pile : pile + 1], at[pile : pile + 1] = [v], [i]
-    run, i = [], at[-1] if at else -1
-    while i >= 0:
-        run.append(i)
-        i = before[i]
-    return run[::-1]
-
-
-def common_blocks(matches: list[tuple[int, int, int]], least_words: int) -> list[int]:
-    """Places to delete, given (place in the later, place in the earlier, words) of shared lines."""
+def blocks(text: str, least_words: int) -> list[tuple[int, int, int]]:
+    """First line, number of lines and key of the shortest blocks that start or end at each line."""
+    lines = [parts for parts in (line.split() for line in text.split("\n")) if parts]
+    keys = [xxhash.xxh3_64_digest(" ".join(parts)) for parts in lines]
+    words = [0, *accumulate(map(len, lines))]
+    found = {(i, bisect_left(words, words[i] + least_words)) for i in range(len(lines))}
+    start = 0
+    for end in range(1, len(words)):
+        while words[end] - words[start + 1] >= least_words:
+            start += 1
+        if words[end] - words[start] >= least_words:
+            found.add((start, end))
+    return [(i, end - i, xxhash.xxh3_64_intdigest(b"".join(keys[i:end])) - (1 << 63)) for i, end in sorted(found) if end < len(words)]
+
+
+def _cut_into_blocks(least_words: int):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            rows = [(doc, version, *block) for doc, version, text in zip(*(c.to_pylist() for c in batch.columns)) for block in blocks(text or "", least_words)]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64()))], names=["doc", "version", "start", "lines", "block"])
+
+    return cut
+
+
+def rising_chains(values: list[int]) -> list[list[int]]:
+    """Indexes of ``values`` dealt out into the fewest rising chains (patience sorting)."""
+    chains: list[list[int]] = []
+    tops: list[int] = []  # negative last values, in ascending order
+    for i, value in enumerate(values):
+        at = bisect_left(tops, -value + 1)  # the chain with the largest last value below this one
+        if at == len(chains):
+            chains.append([])
+            tops.append(0)
+        chains[at].append(i)
+        tops[at] = -value
+    return chains
+
+
+def common_lines(matches: list[tuple[int, int, int]]) -> list[int]:
+    """Lines of the later document in common blocks, given as (start, start in the earlier one, lines)."""
     matches = sorted(matches)
-    kept = [matches[i] for i in rising([m[1] for m in matches])]
-    gone, block = [], []
-    for m in [*kept, (-9, -9, 0)]:
-        if block and (m[0] != block[-1][0] + 1 or m[1] != block[-1][1] + 1):
-            if sum(b[2] for b in block) >= least_words:
-                gone += [b[0] for b in block]
-            block = []
-        block.append(m)
-    return gone
+    gone: set[int] = set()
+    for chain in rising_chains([at for _, at, _ in matches]):
+        for i in chain:
+            gone.update(range(matches[i][0], matches[i][0] + matches[i][2]))
+    return sorted(gone)
 
 
 def shared_lines(docs: DataFrame, key: str, text: str, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``doc`` and ``gone``: places (among lines that are not blank) of lines to delete."""
-    rows = docs.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("text")).where("doc is not null")
-    lines = saved(rows.mapInArrow(_numbered, "doc bigint, place int, line bigint, words int").dropDuplicates(["doc", "place"]))
-    holders = lines.groupBy("line").agg(F.count("*").alias("holders"), F.min(F.struct("doc", "place")).alias("first")).where("holders > 1").drop("holders")
-    repeats = saved(lines.join(holders, "line").where("doc > first.doc").select("doc", "place", "words", "line", F.col("first.doc").alias("source"), F.col("first.place").alias("at")))
-
-    partners = repeats.select("doc", "source").distinct()
-    theirs = lines.select(F.col("doc").alias("source"), F.col("place").alias("at"), "line")
-    first = repeats.select("doc", "source", "place", "at", "words")
-    older = repeats.withColumnRenamed("source", "holder").drop("at").join(partners, "doc").where("source > holder")  # lines that the partner has from others
-    further = older.join(theirs, ["source", "line"]).select("doc", "source", "place", "at", "words")
+    """``doc``, ``version`` (a hash of its text) and ``gone``: places, among lines that are not blank, to delete."""
+    rows = docs.select(F.col(key).cast("bigint").alias("doc"), F.xxhash64(text).alias("version"), F.col(text).alias("text")).where("doc is not null")
+    found = saved(rows.mapInArrow(_cut_into_blocks(least_words), "doc bigint, version bigint, start int, lines int, block bigint"))
+    holders = found.groupBy("block").agg(F.min(F.struct("doc", "start")).alias("first"), F.max("doc").alias("last")).where("last > first.doc")
+    repeats = found.join(holders, "block").where("doc > first.doc")
+    pairs = repeats.groupBy("doc", "version", F.col("first.doc").alias("source")).agg(F.collect_list(F.struct("start", F.col("first.start").alias("at"), "lines")).alias("matches"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            gone = [common_blocks([(m["place"], m["at"], m["words"]) for m in matches], least_words) for matches in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(gone, pa.list_(pa.int32()))], names=["doc", "gone"])
+        for batch in sliced(batches):
+            gone = [common_lines([(m["start"], m["at"], m["lines"]) for m in matches]) for matches in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(gone, pa.list_(pa.int32()))], names=["doc", "version", "gone"])
 
-    pairs = first.unionByName(further).groupBy("doc", "source").agg(F.collect_list(F.struct("place", "at", "words")).alias("matches"))
-    found = pairs.select("doc", "matches").mapInArrow(align, "doc bigint, gone array<int>").where(F.size("gone") > 0)
-    return found.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone"))
+    aligned = pairs.select("doc", "version", "matches").mapInArrow(align, "doc bigint, version bigint, gone array<int>")
+    return aligned.groupBy("doc", "version").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone"))
 
 
 def drop_shared_lines(docs: DataFrame, key: str, text: str, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -98,18 +97,18 @@ def drop_shared_lines(docs: DataFrame, key: str, text: str, least_words: int = L
     key: an integer id; a document is earlier if its id is smaller.  A block of shared
     lines is deleted if it has ``least_words`` words or more; all other lines stay as they
     are, blank ones too.  A text that loses all its lines becomes empty.  Null texts stay
-    null, rows without an id stay as they are, and rows with the same id count as one
-    document.  A column named ``lines_removed`` is replaced; all others are kept.
+    null, rows without an id stay as they are, and rows with the same id are not compared
+    with each other.  A column named ``lines_removed`` is replaced; all others are kept.
     """
     docs = docs.drop("lines_removed")
-    doc, gone = free_name(docs, "_doc"), free_name(docs, "_gone")
-    found = shared_lines(docs, key, text, least_words).select(F.col("doc").alias(doc), F.col("gone").alias(gone))
-    joined = docs.join(found, docs[key].cast("bigint") == F.col(doc), "left").drop(doc)
+    doc, version, gone = (free_name(docs, name) for name in ("_doc", "_version", "_gone"))
+    found = shared_lines(docs, key, text, least_words).toDF(doc, version, gone)
+    joined = docs.join(found, (docs[key].cast("bigint") == F.col(doc)) & (F.xxhash64(docs[text]) == F.col(version)), "left").drop(doc, version)
     schema = widened(docs, "lines_removed int")
     at, n = docs.columns.index(text), len(docs.columns)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             texts, counts = batch.column(at).to_pylist(), []
             for i, places in enumerate(batch.column(n).to_pylist()):
                 counts.append(len(places or ()))

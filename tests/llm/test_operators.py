@@ -142,6 +142,41 @@ def test_shared_lines_of_two_sources(spark):
     assert got == {0: rows[0], 1: rows[1], 2: rows[2], 3: "between"}
 
 
+def _without_common_blocks(texts):
+    """Deletes every run of lines with ten words or more that stands in an earlier text, by comparing all places."""
+    cut = [[" ".join(x.split()) for x in (t or "").split("\n") if x.split()] for t in texts]
+    kept = []
+    for i, own in enumerate(cut):
+        gone = set()
+        for other in cut[:i]:
+            for a in range(len(own)):
+                for b in range(len(other)):
+                    n = 0
+                    while a + n < len(own) and b + n < len(other) and own[a + n] == other[b + n]:
+                        n += 1
+                    if len(" ".join(own[a : a + n]).split()) >= 10:
+                        gone |= set(range(a, a + n))
+        kept.append([x for j, x in enumerate(own) if j not in gone])
+    return kept
+
+
+def test_shared_lines_equal_a_comparison_of_all_places(spark):
+    rng = random.Random(12)
+    pool = [_text(rng, n) for n in (1, 2, 3, 4, 5, 6, 12, 12) for _ in range(2)]
+    rows = ["\n".join(rng.choices([*pool, ""], k=rng.randint(1, 14))) for _ in range(60)]
+    rows += [f"{rows[5]}\n{rows[3]}", "\n".join(rows[9].split("\n")[::-1]), rows[-1], None]
+    got = {r["doc_id"]: [" ".join(x.split()) for x in (r["text"] or "").split("\n") if x.split()] for r in lines.drop_shared_lines(_docs(spark, rows), "doc_id", "text").collect()}
+    assert got == dict(enumerate(_without_common_blocks(rows)))
+
+
+def test_copies_of_lines_from_several_documents_go(spark):
+    """No line of the copies has its first place in the text they copy; a repeat before a passage does not save it."""
+    a, b, c = ("one two three four five six", "seven eight nine ten eleven", "again a line of six words")
+    rows = [f"{a}\nend", f"{b}\nend", f"{a}\n{b}", f"{a}\n{b}", f"{c}\nx\n{a}\n{c}\n{b}", f"{a}\n{c}\n{b}"]
+    got = {r["doc_id"]: r["text"] for r in lines.drop_shared_lines(_docs(spark, rows), "doc_id", "text").collect()}
+    assert (got[2], got[3], got[5]) == (rows[2], "", "")
+
+
 def test_class_scores(spark, texts):
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     got = classes.score_texts(_docs(spark, texts), "doc_id", "text", held_out).collect()
