@@ -21,12 +21,12 @@ from clientele.sources.tables import Tables
 
 # Characters with Unicode's White_Space property.  U+00A0 (no-break space) has it,
 # U+200B (zero-width space) has not.
-_WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def normalise_type(c: Column) -> Column:
     """Trim Unicode white space at both ends and lower-case."""
-    return F.lower(F.btrim(c, F.lit(_WHITE_SPACE)))
+    return F.lower(F.btrim(c, F.lit(WHITE_SPACE)))
 
 
 def _split(df: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
@@ -157,7 +157,7 @@ def check_members(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     Ids keyed by hand lose white space at both ends and get capital letters, as on cards.
     The earliest join date counts; ``records`` tells how many records an id had.
     """
-    repaired = F.translate(F.btrim("customer_id", F.lit(_WHITE_SPACE)), ascii_lowercase, ascii_uppercase)
+    repaired = F.translate(F.btrim("customer_id", F.lit(WHITE_SPACE)), ascii_lowercase, ascii_uppercase)
     no_id = F.when(F.coalesce(repaired, F.lit("")) == "", F.lit("no id"))
     valid, bad = _split(members, no_id)
     once = valid.groupBy(repaired.alias("customer_id")).agg(F.min("join_date").alias("join_date"), F.count(F.lit(1)).alias("records"))

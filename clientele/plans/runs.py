@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clientele.plans import billing, ingest, ledger, loyalty, nodes, reports, subscriptions
+from clientele.plans import billing, flows, ingest, ledger, loyalty, nodes, reports, subscriptions
 from clientele.session import job_dir
 from clientele.sources.tables import Tables, table_files
 from clientele.streaming import jobs
@@ -37,6 +37,10 @@ def run_restated_balances(spark: SparkSession, root: str) -> DataFrame:
     return ledger.store_restated_balances(spark, root, os.path.join(job_dir(spark, "restated"), "balances"))
 
 
+def run_flow_by_node_region(spark: SparkSession, root: str) -> DataFrame:
+    return flows.store_flow_by_node_region(spark, root, os.path.join(job_dir(spark, "flow"), "flow"))
+
+
 def run_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     return loyalty.store_monthly_sales(spark, root, os.path.join(job_dir(spark, "sales"), "sales"))
 
@@ -105,3 +109,8 @@ def run_stream_churn_events(spark: SparkSession, root: str) -> DataFrame:
 def run_current_plan_merge(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "current_plan")
     return jobs.stream_current_plans(spark, table_files(root, "subscriptions"), Tables(spark, root).plans, out, ckpt)
+
+
+def run_stream_idle_alerts(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "idle_alerts")
+    return jobs.stream_idle_alerts(spark, table_files(root, "customer_transactions"), out, ckpt)

@@ -6,6 +6,7 @@ from clientele.streaming.jobs import (
     stream_churn_events,
     stream_closing_balance,
     stream_current_plans,
+    stream_idle_alerts,
     stream_monthly_active,
     stream_points,
 )
@@ -16,6 +17,7 @@ __all__ = [
     "stream_churn_events",
     "stream_closing_balance",
     "stream_current_plans",
+    "stream_idle_alerts",
     "stream_monthly_active",
     "stream_points",
 ]

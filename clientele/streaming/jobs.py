@@ -128,6 +128,29 @@ def stream_monthly_active(
     return active.where(_closes_at(F.col("month"), allowance_days) <= F.lit(clock).cast("timestamp_ntz"))
 
 
+def stream_idle_alerts(
+    spark: SparkSession,
+    source: str,
+    out: str,
+    checkpoint: str,
+    idle_days: int = 60,
+    allowance_days: int = 15,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
+) -> DataFrame:
+    """Accounts without an entry for ``idle_days`` after their last one, one alert for each silence.
+
+    Entries loaded ``allowance_days`` or more after their date are dropped on arrival.  An
+    alert needs the whole period to have passed, by the latest date of the entries in time.
+    """
+    in_time = F.col("loaded_at") < F.date_add("txn_date", allowance_days).cast("timestamp_ntz")
+    entries = read_stream(spark, source, "customer_transactions", max_files_per_trigger).where(in_time)
+    active = append_new(entries.select("customer_id", "txn_date"), out, checkpoint).distinct()
+    latest = F.lit(active.agg(F.max("txn_date")).first()[0]).cast("date")
+    following = F.lead("txn_date").over(Window.partitionBy("customer_id").orderBy("txn_date"))
+    silent = active.select("customer_id", F.col("txn_date").alias("last_txn_date"), F.date_add("txn_date", idle_days).alias("alert_date"), following.alias("following"))
+    return silent.where((F.col("alert_date") <= latest) & (F.col("following").isNull() | (F.col("following") > F.col("alert_date")))).drop("following")
+
+
 def churn_events(events: DataFrame) -> DataFrame:
     """Churn events with the plan left: the last known non-churn plan dated strictly
     before the churn, by date then plan id.  ``events`` are distinct dated events of
