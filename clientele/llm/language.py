@@ -8,7 +8,6 @@ covers whole texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,12 +18,9 @@ from pyspark.sql import functions as F
 from clientele.llm.common import read_rows, widened
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 #: Labelled documents per language, and characters of each, that training draws at most.
 DOCUMENTS_PER_LANGUAGE = 600
 CHARS_PER_DOCUMENT = 400
-#: Languages learned at most, the most frequent ones first.
-LANGUAGES = 100
 HIDDEN = 8
 TRAINED_WINDOW, WINDOW = 32, 64
 #: Windows that are read side by side.
@@ -149,7 +145,7 @@ def fit_languages(docs: DataFrame, text: str, label: str) -> Network | None:
     The sample is drawn by a hash of the text, so the same table gives the same network.
     """
     rows = docs.select(F.col(text).alias("text"), F.col(label).cast("string").alias("label")).where("label is not null and text rlike '\\\\p{L}'")
-    counts = dict(rows.groupBy("label").count().orderBy(F.desc("count"), "label").limit(LANGUAGES).collect())
+    counts = dict(rows.groupBy("label").count().orderBy(F.desc("count"), "label").collect())
     if not counts:
         return None
     dice = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
@@ -174,7 +170,7 @@ def label_languages(docs: DataFrame, text: str, net: Network | None) -> DataFram
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in (whole.slice(i, 256) for i in range(0, whole.num_rows, 256)):
-                texts = [t if t and LETTER.search(t) else "" for t in batch.column(at).to_pylist()]
+                texts = [t if t and any(map(str.isalpha, t)) else "" for t in batch.column(at).to_pylist()]
                 found, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
                 if net and (with_letters := [i for i, t in enumerate(texts) if t]):
                     means = net.documents([texts[i].encode() for i in with_letters])

@@ -73,7 +73,7 @@ def assign_shards(records: DataFrame, key: str, size: str, shards: int) -> DataF
     are replaced; all others are kept.
     """
     records = records.drop("shard", "slot")
-    order = free_name(records, "_order")
+    order, span = free_name(records, "_order"), free_name(records, "_range")
     columns = [F.col(f"`{c}`") for c, kind in records.dtypes if not kind.startswith("map")]
     place = F.struct(F.coalesce(F.col(key).cast("bigint"), F.lit(-(1 << 63))), F.xxhash64(*columns), (F.rand(7) * (1 << 40)).cast("bigint"))
     rows = saved(records.withColumn(order, place))
@@ -101,18 +101,18 @@ def assign_shards(records: DataFrame, key: str, size: str, shards: int) -> DataF
         starts.append((bytes_before, rows_before))
         if r in ranges:
             bytes_before, rows_before = bytes_before + ranges[r]["bytes"], rows_before + ranges[r]["rows"]
-    start = F.get(_table(starts), F.col("_range"))
-    inside = Window.partitionBy("_range").orderBy(order)
+    start = F.get(_table(starts), F.col(span))
+    inside = Window.partitionBy(span).orderBy(order)
     before = F.sum(size).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(size)
     middle = start["col1"] + before + F.col(size) / 2
     placed = (
-        rows.withColumn("_range", at)
+        rows.withColumn(span, at)
         .withColumn("shard", F.least(F.lit(shards - 1), F.floor(middle * shards / total)).cast("int"))
         .withColumn("slot", start["col2"] + F.row_number().over(inside) - 1)
     )
     first = {r["shard"]: r["first"] for r in placed.groupBy("shard").agg(F.min("slot").alias("first")).collect()}
     firsts = F.get(_table([(first.get(s, 0),) for s in range(shards)]), F.col("shard"))["col1"]
-    return placed.withColumn("slot", F.col("slot") - firsts).drop(order, "_range")
+    return placed.withColumn("slot", F.col("slot") - firsts).drop(order, span)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

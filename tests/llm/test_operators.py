@@ -56,6 +56,7 @@ def test_shards_split_one_key_of_repeated_rows(spark):
     got = {r["shard"]: r["count"] for r in sharding.assign_shards(rows, "k", "size", 4).groupBy("shard").count().collect()}
     assert len(got) == 4 and max(got.values()) - min(got.values()) <= 2
     assert sharding.assign_shards(rows.limit(0), "k", "size", 4).count() == 0
+    assert sharding.assign_shards(rows.withColumn("_range", F.lit("x")), "k", "size", 4).where("_range = 'x'").count() == 4000
 
 
 def test_pieces_equal_the_library(spark, texts):
@@ -67,7 +68,10 @@ def test_pieces_equal_the_library(spark, texts):
         assert r["ids"] == expected and r["n_tokens"] == len(expected) and r["decoded"] == library.decode(expected)
     own = pieces.Pieces(model)
     assert own.agenda("▁unbelievably") == library.encode("unbelievably")
-    assert own.decode(library.encode("a b")) == "a b" and own.differing == 0
+    assert own.decode(library.encode("a b")) == "a b"
+    chunks = sorted({c for t in texts if t for c in own.chunks(t) if 0 < len(c) < 40})
+    own.learn(chunks)  # compares the agendas with the library before it keeps what that gives
+    assert len(chunks) > 100 and own.differing == 0
 
 
 def test_pieces_of_more_chunks_than_are_remembered(monkeypatch):
@@ -213,6 +217,8 @@ def test_languages_of_held_out_texts(spark):
     assert np.mean([r["lang_pred"] == r["lang"] for r in got if r["doc_id"] < 900]) >= 0.95
     assert {(r["lang_pred"], r["score"]) for r in got if r["doc_id"] >= 900} == {("und", 0.0)}
     assert language.fit_languages(docs.limit(0), "text", "lang") is None
+    digits = spark.createDataFrame([("½ ²",), ("12 ٣",), ("",)], "text string")
+    assert {r["lang_pred"] for r in language.label_languages(digits, "text", net).collect()} == {"und"}
 
 
 def test_texts_stay_when_no_language_is_known(spark):
@@ -261,6 +267,23 @@ def test_main_text_of_pages(spark):
     assert got[1] == f"Tea & milk {long} Short. {long}" and got[2] == got[3] == got[4] == ""
 
 
+def test_untidy_markup_keeps_the_whole_article(spark):
+    """Made-up pages with stray quotes, formulas and boilerplate names inside the article."""
+    long = "This paragraph has more than enough words to be read as content of the page, as its author meant it to be."
+    cases = {
+        f"<article><p>{long}<p title=don't>It's one.<p>Isn't it?</article><nav><a href=x>Home</a></nav>": f"{long} It's one. Isn't it?",
+        f"<article><p class=\"a\"\">{long}</p><p>Next one.</p></article>": f"{long} Next one.",
+        f"<article><p>{long}<p>So <math><mi>x</mi> = 2</math> holds.</article>": f"{long} So x = 2 holds.",
+        f"<article><div class='entry-header'><h1>A title</h1></div><p>{long}<p>We <span class='share'>share</span> this.</article>": f"A title {long} We share this.",
+        f"<div class=nav><a href=1>One</a></div><div><h2>No article element here</h2><p>{long}</p><p>{long}</p></div><div class=comments><p>{long}</p></div>": f"No article element here {long} {long}",
+        f"<article><p>{long}<aside>See also</aside><div class='comments'><p>{long}</p></div></article>": long,
+    }
+    rows = spark.createDataFrame([(h, "x", "y") for h in cases], "html string, _markup string, text string")
+    got = pages.extract_pages(rows, "html")
+    assert [r["text"] for r in got.collect()] == [*cases.values()] and got.columns == ["_markup", "text"]
+    assert pages.extract_pages(rows.limit(0), "html").count() == 0
+
+
 def test_minimum_cut_is_least():
     rng = random.Random(1)
     for _ in range(40):
