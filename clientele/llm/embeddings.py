@@ -1,11 +1,15 @@
 """Near-duplicate embeddings by counting collisions in one-dimensional projections.
 
-Every vector is projected on many random directions and sorted along each.  Vectors that
-are close fall close together on every line, but in the crowded middle so does everybody
-else; so a window centred at a vector's value is searched only where the line is thinly
-filled, in its tails.  Pairs that share at least ``COLLISIONS`` windows are compared by
-their cosine.  The number of lines is set from the expected collisions of a pair that is
-just close enough, so that such a pair is found with the recall asked for.
+Every vector is projected on many random directions.  Vectors that are close fall close
+together on every line, but in the crowded middle so does everybody else; so a window centred
+at a vector's value is searched only where the line is thinly filled, in its tails.  Pairs that
+share two windows are compared by their cosine.  To count to two without listing all who share
+one, vectors meet at pairs of lines, in whose tails they both lie.
+
+The number of lines is set from the expected collisions of a pair that is just close enough, so
+that such a pair is found with the recall asked for.  The more vectors, the further out the
+tails begin: strangers then meet a vector about equally often, however many there are, and the
+lines needed grow with the root of their number.
 """
 
 from __future__ import annotations
@@ -21,33 +25,42 @@ from pyspark.sql import functions as F
 from clientele.llm.common import read_rows, saved, spread
 from clientele.llm.components import components
 
-#: Collisions that make a pair a candidate.
-COLLISIONS = 2
-#: Distance from the middle, in standard deviations, at which a line's tails begin.
-TAIL = 3.3
+#: Strangers that a vector may be compared with, on average.
+STRANGERS = 8
+#: Lines at most, so that two of them fit in a key.
+MOST_LINES = 1 << 20
 SEED = 11
 
 
-def lines_needed(cosine: float, recall: float) -> tuple[int, float]:
-    """Projections, and half the width of a window, for pairs at ``cosine`` to be found.
+def _beyond(x: float) -> float:
+    """The share of a normal distribution above ``x``."""
+    return math.erfc(x / math.sqrt(2)) / 2
+
+
+def lines_needed(cosine: float, recall: float, vectors: int) -> tuple[int, float, float]:
+    """Projections, where their tails begin, and half the width of a window, for pairs at ``cosine`` to be found.
 
     The window holds 99.9 % of such pairs' differences.  The chance to collide in a tail is
     integrated over the normal distribution of both values; collisions are then Poisson.
     """
-    spread_of_other = math.sqrt(1 - cosine * cosine)
-    half = 3.3 * math.sqrt(2 * (1 - cosine))
-    chance = sum(
-        math.exp(-x * x / 2) / math.sqrt(2 * math.pi) * 0.001 * math.erfc((TAIL - cosine * x) / spread_of_other / math.sqrt(2)) / 2
-        for x in (TAIL + 0.0005 + 0.001 * i for i in range(4000))
-    )
-    expected = float(COLLISIONS)
-    while 1 - sum(math.exp(-expected) * expected**k / math.factorial(k) for k in range(COLLISIONS)) < recall:
+    expected = 2.0
+    while 1 - math.exp(-expected) * (1 + expected) < recall:
         expected += 0.1
-    return math.ceil(expected / (2 * chance * 0.999)), half
-
-
-def _tails(classes: DataFrame, lines: int) -> DataFrame:
-    """``id``, ``line`` and ``at`` for every projection in a tail; each tail is a line of its own."""
+    half, tail, found = 3.3 * math.sqrt(2 * (1 - cosine)), 2.0, None
+    while True:
+        steps = (tail + 0.0025 + 0.005 * i for i in range(800))
+        chance = sum(math.exp(-x * x / 2) / math.sqrt(2 * math.pi) * 0.005 * _beyond((tail - cosine * x) / math.sqrt(1 - cosine * cosine)) for x in steps)
+        lines = math.ceil(expected / (2 * chance * 0.999))
+        if lines > MOST_LINES:
+            return found
+        found = lines, tail, half
+        if vectors * (lines * 2 * _beyond(tail) ** 2) ** 2 / 2 <= STRANGERS:
+            return found
+        tail += 0.05
+
+
+def _meetings(classes: DataFrame, lines: int, tail: float) -> DataFrame:
+    """``id``, ``place`` (two lines in whose tails the vector lies) and its values ``a`` and ``b`` there."""
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         directions: dict[int, np.ndarray] = {}
@@ -60,12 +73,16 @@ def _tails(classes: DataFrame, lines: int) -> DataFrame:
                 for part in np.array_split(rows, -(-len(rows) // 512)):
                     unit = np.array(batch.column(1).take(pa.array(part)).flatten().to_numpy(), np.float32).reshape(len(part), size)
                     values = unit @ directions[size]
-                    row, line = np.nonzero(np.abs(values) >= TAIL)
-                    at = values[row, line].astype(np.float64)
-                    named = (line * 2 + (at > 0)) * 100_000 + size  # vectors of other lengths never meet
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[part][row]), pa.array(named), pa.array(np.abs(at))], names=["id", "line", "at"])
+                    row, line = np.nonzero(np.abs(values) >= tail)
+                    at = values[row, line]
+                    more = np.searchsorted(row, row, "right") - np.arange(len(row)) - 1  # later lines of the same vector
+                    first = np.repeat(np.arange(len(row)), more)
+                    second = first + 1 + np.arange(len(first)) - np.repeat(np.cumsum(more) - more, more)
+                    side = line * 2 + (at > 0)
+                    place = (int(size) << 42) + (side[first] << 21) + side[second]  # vectors of other lengths never meet
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[part][row[first]]), pa.array(place), pa.array(at[first]), pa.array(at[second])], names=["id", "place", "a", "b"])
 
-    return spread(classes.select("id", "unit")).mapInArrow(project, "id bigint, line bigint, at double")
+    return spread(classes.select("id", "unit")).mapInArrow(project, "id bigint, place bigint, a float, b float")
 
 
 def close_vectors(vectors: DataFrame, key: str, vector: str, cosine: float = 0.9, recall: float = 0.99) -> DataFrame:
@@ -82,11 +99,11 @@ def close_vectors(vectors: DataFrame, key: str, vector: str, cosine: float = 0.9
     rows = rows.withColumn("unit", F.when(usable, F.transform("v", lambda x: x / F.col("norm")))).select("id", "unit")
     classes = saved(rows.where("unit is not null").groupBy("unit").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
 
-    lines, half = lines_needed(cosine, recall)
-    tails = saved(_tails(classes, lines))
-    other = tails.select(F.col("id").alias("other"), "line", F.col("at").alias("other_at"))
-    met = tails.join(other, "line").where((F.col("id") < F.col("other")) & (F.abs(F.col("at") - F.col("other_at")) <= half))
-    candidates = met.groupBy("id", "other").count().where(F.col("count") >= COLLISIONS)
+    lines, tail, half = lines_needed(cosine, recall, classes.count())
+    here = saved(_meetings(classes, lines, tail))
+    there = here.select(F.col("id").alias("other"), "place", F.col("a").alias("other_a"), F.col("b").alias("other_b"))
+    in_window = (F.abs(F.col("a") - F.col("other_a")) <= half) & (F.abs(F.col("b") - F.col("other_b")) <= half)
+    candidates = here.join(there, "place").where((F.col("id") < F.col("other")) & in_window).select("id", "other").distinct()
 
     theirs = classes.select(F.col("id").alias("other"), F.col("unit").alias("other_unit"), F.col("copies").alias("other_copies"))
     dot = F.aggregate(F.zip_with("unit", "other_unit", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)

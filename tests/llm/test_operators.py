@@ -205,9 +205,21 @@ def test_close_vectors(spark):
     links = (unit @ unit.T >= 0.9).sum(1) - 1
     found = np.array([got[i]["n_links"] for i in range(len(rows))])
     assert (found <= links).all() and found.sum() >= 0.9 * links.sum()
+    root = np.arange(len(rows))
+    for _ in rows:  # the smallest id spreads along the links
+        root = np.where(unit @ unit.T >= 0.9, root, len(rows)).min(1)
+    assert (np.array([got[i]["component_id"] for i in range(len(rows))]) == root).mean() >= 0.98
     assert all(got[i]["kept"] and not got[i]["n_links"] for i in range(len(rows), len(data)))
 
 
+def test_strangers_met_do_not_follow_the_number_of_vectors():
+    """Tails begin further out for more vectors, and the lines needed grow with their root only."""
+    few, many = (embeddings.lines_needed(0.9, 0.99, n) for n in (10_000, 1_000_000))
+    assert few[1] < many[1] and 5 < many[0] / few[0] < 20
+    for n, (lines, tail, _) in ((10_000, few), (1_000_000, many)):
+        assert n * (2 * lines * embeddings._beyond(tail) ** 2) ** 2 / 2 <= embeddings.STRANGERS
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(6)
     rows = [(i, _text(rng, 40, lang), lang) for i in range(240) for lang in [("en", "de", "fr")[i % 3]]]
