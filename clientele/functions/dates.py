@@ -28,8 +28,3 @@ def date_in_month(number: Column) -> Column:
 def month_start(d: Column) -> Column:
     """First day of the month of ``d``, as a date."""
     return F.trunc(d, "month")
-
-
-def month_end(d: Column) -> Column:
-    """Last day of the month of ``d``."""
-    return F.last_day(d)

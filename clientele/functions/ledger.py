@@ -27,10 +27,3 @@ def signed_amount(txn_type: Column | str = "txn_type", amount: Column | str = "t
         .otherwise(F.lit(0))
         .cast("long")
     )
-
-
-def typed_amount(kind: str, txn_type: Column | str = "txn_type", amount: Column | str = "txn_amount") -> Column:
-    """The amount of a row typed exactly ``kind``, else NULL (to be summed)."""
-    t = F.col(txn_type) if isinstance(txn_type, str) else txn_type
-    a = F.col(amount) if isinstance(amount, str) else amount
-    return F.when(t == kind, a)

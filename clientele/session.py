@@ -47,7 +47,7 @@ def build_session(master: str | None = None, app_name: str = "clientele", conf:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``, else by the warehouse.
 
-    Outputs, streaming checkpoints and versioned tables go below it, never to a folder
+    Outputs and streaming checkpoints go below it, never to a folder
     local to one machine.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)

@@ -5,11 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-import pytest
-from pyspark.sql import types as T
-
 from clientele.plans import ingest, models, nodes
-from clientele.sources.versioned import VersionedTable
 from clientele.streaming import jobs
 
 PLANS = [(0, "trial", None), (1, "basic monthly", None), (4, "churn", None)]
@@ -22,32 +18,17 @@ def _changes(spark, rows):
     )
 
 
-def test_merge_takes_rows_that_join_an_applied_month(spark, scratch):
+def test_current_plans_take_rows_that_join_an_applied_month(spark, scratch):
     plans = spark.createDataFrame(PLANS, "plan_id long, plan_name string, price decimal(10,2)")
     first = [(1, 0, "2020-01-02", "2020-01-03"), (3, 1, "2020-01-05", "2020-01-20")]
     more = [(1, 1, "2020-01-09", "2020-01-10"), (2, 0, "2020-01-11", "2020-01-25")]
-    jobs.merge_current_plans(spark, _changes(spark, first), plans, scratch)
-    got = jobs.merge_current_plans(spark, _changes(spark, first + more), plans, scratch)
+    landing, out, progress = (os.path.join(scratch, name) for name in ("landing", "plans", "progress"))
+    for rows in (first, more):  # the second run starts where the first one ended
+        _changes(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+        got = jobs.stream_current_plans(spark, landing, plans, out, progress)
     assert {r["customer_id"]: r["plan_name"] for r in got.collect()} == {1: "basic monthly", 2: "trial", 3: "basic monthly"}
 
 
-def test_bucket_count_stays_with_the_table(spark, scratch):
-    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
-    for version, buckets in ((1, 4), (2, 8)):
-        store = VersionedTable(spark, scratch, {"t": schema}, bucketed={"t": ("k", buckets)})
-        rows = spark.range(20).selectExpr("id k", f"cast({version} as bigint) v")
-        store.commit(version, {"t": rows}, base=store.head(), touched={"t": store.touched("t", rows)})
-    assert sorted(map(tuple, store.read("t").collect())) == [(k, 2) for k in range(20)]
-
-
-def test_unreadable_log_is_not_an_empty_one(spark, scratch):
-    os.makedirs(os.path.join(scratch, "_commits"))
-    with open(os.path.join(scratch, "_commits", "part-0.parquet"), "w") as f:
-        f.write("not a Parquet file, on purpose")
-    with pytest.raises(Exception):
-        VersionedTable(spark, scratch, {"t": None}).head()
-
-
 def test_percentiles_of_few_lengths_are_interpolated(spark):
     day = dt.date(2020, 1, 1)
     rows = [(1, 1, 1, day, day + dt.timedelta(n)) for n in (10, 20)] + [(2, 2, 1, day, day + dt.timedelta(7))]
