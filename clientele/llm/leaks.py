@@ -5,7 +5,7 @@ items' terms, weighted by how rare a term is among all passages, and are project
 on the leading directions of a randomised singular value decomposition that all passages
 take part in.  An item and a passage that point the same way there are compared word by
 word: the longest common subsequence must cover most of the item, and enough of its
-closing words, where the answer stands.
+closing words, where the answer stands.  Rare words must be among those shared.
 """
 
 from __future__ import annotations
@@ -28,13 +28,15 @@ BLOCK = 32
 #: Directions of the latent space.
 DIRECTIONS = 128
 #: Least cosine of a candidate; least shares of an item's words, and of its answer, in order.
-COSINE, COVERED, ANSWERED = 0.2, 0.7, 0.5
+COSINE, COVERED, ANSWERED = 0.2, 0.6, 0.5
+#: Least share of the weight of an item's words: frequent words alone, found in any text, do not make a leak.
+WEIGHED = 0.6
 #: Share of an item's words that count as its answer.
 ANSWER = 0.25
 #: Bytes of benchmark text that tasks can hold; a larger benchmark is refused.
 BENCHMARK_BYTES = 64 << 20
 #: What a task holds in memory at once.
-DOCS_AT_ONCE, WORDS_AT_ONCE, PASSAGES_AT_ONCE = 256, 1 << 16, 1 << 13
+DOCS_AT_ONCE, WORDS_AT_ONCE, PASSAGES_AT_ONCE, COSINES_AT_ONCE = 256, 1 << 16, 1 << 13, 1 << 24
 #: Marks that do not count at either end of a word, unless it has nothing else.
 EDGES = bytes(b for b in range(128) if not re.match(rb"\w", bytes([b])))
 MARKS_ONLY = -2
@@ -225,10 +227,11 @@ def candidates(items: Items, terms: np.ndarray, block: np.ndarray, telling: tupl
     told = np.append(np.unique(item * span + np.repeat(block, times)), np.iinfo(np.int64).max)
     paired = np.nonzero(np.diff(owner) == 1)[0]
     found = []
+    step = max(1, min(PASSAGES_AT_ONCE, COSINES_AT_ONCE // len(items.ids)))
     for rows, nexts in ((np.arange(len(owner)), None), (paired, paired + 1)):
-        for i in range(0, len(rows), PASSAGES_AT_ONCE):
-            at = rows[i : i + PASSAGES_AT_ONCE]
-            vectors = sums[at] if nexts is None else sums[at] + sums[nexts[i : i + PASSAGES_AT_ONCE]]
+        for i in range(0, len(rows), step):
+            at = rows[i : i + step]
+            vectors = sums[at] if nexts is None else sums[at] + sums[nexts[i : i + step]]
             vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
             row, item = np.nonzero(vectors @ items.vectors.T >= COSINE)
             place = owner[at[row]]
@@ -254,6 +257,8 @@ def find_leaks(docs: DataFrame, key: str, text: str, benchmark: DataFrame, item_
 
     distinct = [frozenset(w) for w in items.words]
     needed = [len(own) - (1 - COVERED) * len(w) for own, w in zip(distinct, items.words)]
+    weight = items.weight.tolist()
+    weighed = [WEIGHED * sum(weight[w] for w in own) for own in distinct]
     reach = np.array([max(2, -(-len(w) // BLOCK)) for w in items.words])
     telling = telling_words(items)
 
@@ -270,7 +275,8 @@ def find_leaks(docs: DataFrame, key: str, text: str, benchmark: DataFrame, item_
                 if around != last:
                     last, near = around, terms[around[0] : around[1]].tolist()
                     seen = set(near)
-                if len(distinct[i] & seen) < needed[i]:
+                shared = distinct[i] & seen
+                if len(shared) < needed[i] or sum(map(weight.__getitem__, shared)) < weighed[i] - 1e-9:
                     continue  # too many of its words are missing, in whatever order
                 words = items.words[i]
                 covered = common_words(words, near) / len(words)
