@@ -201,12 +201,15 @@ def common_words(item: list[int], text: list[int]) -> int:
 def telling_words(items: Items) -> tuple[np.ndarray, np.ndarray]:
     """Terms, in order, and items: a text that holds an item has one of the item's terms here.
 
-    These are an item's rarest words, one more than may be missing.
+    These are an item's rarest words: one more than may be missing, or as many as have
+    more weight than may be missing, whichever are fewer.
     """
     pairs = []
     for i, words in enumerate(items.words):
         rarest = sorted(set(words), key=lambda w: (-items.weight[w], w))
-        pairs += [(w, i) for w in rarest[: int((1 - COVERED) * len(words) + 1e-9) + 1]]
+        weight = np.cumsum(items.weight[rarest], dtype=float)
+        heavy = int(np.searchsorted(weight, (1 - WEIGHED) * weight[-1] + 1e-6, "right")) + 1
+        pairs += [(w, i) for w in rarest[: min(heavy, int((1 - COVERED) * len(words) + 1e-9) + 1)]]
     term, item = np.array(sorted(pairs), np.int64).reshape(-1, 2).T
     return term, item
 
