@@ -1,8 +1,9 @@
 """Removing byte strings that an earlier document holds already.
 
-Any two equal strings of ``LENGTH`` bytes agree on the place of their least gram of ``GRAM``
-bytes by hash.  So every window of a text belongs to the gram that is least in it, and equal
-windows of different documents meet at that gram's hash, whatever surrounds them.
+Every window of ``LENGTH`` bytes belongs to one gram in it.  The place of the window's least
+``STEM`` bytes by hash, modulo the number of grams in a window, is the place of its gram.  So
+equal windows of different documents meet at that gram's hash, whatever surrounds them.  Grams
+are long, over half a window, so that few are shared by chance however many texts there are.
 Neighbouring windows of one gram form a segment.  Equal segments are settled as a whole, by
 the smallest document id; for these, only hashes are exchanged.
 
@@ -12,10 +13,13 @@ their first byte, as in a Burrows-Wheeler transform, with one entry for each run
 byte before the same text, and the smallest document of the run as its sample.  The segments
 are then streamed through the index from right to left, and each window is marked whose run
 has a smaller document.
+
+Whole texts are exchanged once, compressed, to meet what was found in them.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,10 +27,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from clientele.llm.common import free_name, read_rows, sliced, widened
 
-LENGTH, GRAM = 50, 20
+LENGTH, STEM = 50, 5
 FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -54,19 +59,21 @@ class Hashed:
 
     def segments(self, length: int) -> tuple[np.ndarray, ...]:
         """First window, number of windows, gram hash and content hash of every segment."""
-        n = len(self.sums) - 1
-        at = np.arange(max(0, n - GRAM + 1))
-        grams = least = self.parts(at, at + GRAM)
-        width, size = length - GRAM + 1, 1
-        while size < width:  # the leftmost least gram of ever wider windows
+        n, grams = len(self.sums) - 1, (length - STEM + 2) // 2  # grams in a window
+        at = np.arange(max(0, n - STEM + 1))
+        least = self.parts(at, at + STEM)
+        width, size = length - STEM + 1, 1
+        while size < width:  # the leftmost least stem of ever wider windows
             shift = min(size, width - size)
             left = least[:-shift] <= least[shift:]
             least, at = np.where(left, least[:-shift], least[shift:]), np.where(left, at[:-shift], at[shift:])
             size += shift
+        window = np.arange(len(at))
+        at = window + (at - window) % grams
         start = np.flatnonzero(np.diff(at, prepend=-1))
         windows = np.diff(start, append=len(at))
         content = self.parts(start, start + windows + length - 1) + (at[start] - start).astype(np.uint64)
-        return start, windows, grams[at[start]], content
+        return start, windows, self.parts(at[start], at[start] + length - grams + 1), content
 
 
 def _bytes_of(values: np.ndarray, width: int) -> bytes:
@@ -80,36 +87,35 @@ def _numbers_of(data: bytes, width: int) -> np.ndarray:
     return wide.view(np.int64).ravel()
 
 
-#: Bytes kept of a segment's gram hash (its bucket tells more of it), content hash, start and number of windows.
-WIDTHS = (5, 6, 4, 1)
-SEGMENTS = "bucket bigint, segments binary, docs array<bigint>, times array<int>"
+#: Bytes kept of a segment's gram hash (its bucket tells more of it), content hash, start, number of windows and document.
+WIDTHS = (4, 5, 4, 1, 8)
+SEGMENTS = "bucket int, segments binary"
+#: Parts of a bucket whose texts are compared one after another.
+PARTS = 16
 
 
-def _packed(gram: np.ndarray, content: np.ndarray, start: np.ndarray, windows: np.ndarray, doc: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row per bucket of ``gram`` with the segments that fall in it, document by document."""
-    bucket = ((gram >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
+def _packed(columns: list[np.ndarray], buckets: int) -> pa.RecordBatch:
+    """One row per bucket of the gram hash, the first column, with the segments that fall in it."""
+    bucket = ((columns[0] >> np.uint64(40)) % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
-    columns, doc = [c[order] for c in (gram, content, start, windows)], doc[order]
+    columns = [c[order] for c in columns]
     found, first = np.unique(bucket[order], return_index=True)
-    rows = []
-    for low, high in zip(first, [*first[1:], len(order)]):
-        new = np.flatnonzero(np.diff(doc[low:high], prepend=~doc[low]))
-        rows.append((b"".join(_bytes_of(c[low:high], w) for c, w in zip(columns, WIDTHS)), doc[low:high][new], np.diff(new, append=high - low).astype(np.int32)))
-    kinds = pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())
-    return pa.RecordBatch.from_arrays([pa.array(found), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))], names=["bucket", "segments", "docs", "times"])
+    rows = [b"".join(_bytes_of(c[low:high], w) for c, w in zip(columns, WIDTHS)) for low, high in zip(first, [*first[1:], len(order)])]
+    return pa.RecordBatch.from_arrays([pa.array(found), pa.array(rows, pa.binary())], names=["bucket", "segments"])
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
     """gram with its bucket, content, start, windows and doc of all segments of a partition."""
     parts = []
     for batch in batches:
-        for bucket, data, docs, times in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), batch.column(3)):
-            data, n, at, columns = data.as_py(), sum(WIDTHS), 0, []
+        for bucket, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+            data, at, columns = data.as_py(), 0, []
+            n = len(data) // sum(WIDTHS)
             for width in WIDTHS:
-                columns.append(_numbers_of(data[at : at + width * (len(data) // n)], width))
-                at += width * (len(data) // n)
+                columns.append(_numbers_of(data[at : at + width * n], width))
+                at += width * n
             columns[0] |= bucket << 40
-            parts.append([*columns, np.repeat(docs.values.to_numpy(), times.values.to_numpy())])
+            parts.append([*columns[:2], *(c.astype(np.int32) for c in columns[2:4]), columns[4]])
     return [np.concatenate(c) for c in zip(*parts)]
 
 
@@ -169,10 +175,22 @@ class RunIndex:
         return found
 
 
-def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def compressed(docs: DataFrame, text: str) -> DataFrame:
+    """``docs`` with the column ``text`` compressed, for an exchange of whole texts."""
+    at, schema = docs.columns.index(text), StructType([StructField(f.name, BinaryType()) if f.name == text else f for f in docs.schema.fields])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            packed = pa.array([zlib.compress(t.as_buffer(), 1) if t.is_valid else None for t in batch.column(at)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:at], packed, *batch.columns[at + 1 :]], names=schema.names)
+
+    return docs.mapInArrow(pack, schema)
+
+
+def repeated_windows(docs: DataFrame, packed: DataFrame, length: int = LENGTH) -> DataFrame:
     """Runs of windows (``doc``, ``start``, ``windows``) that a smaller document holds as well.
 
-    docs: an integer id and a text.
+    docs: an integer id and a text.  packed: the same rows, :func:`compressed`.
     """
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), docs.sparkSession.sparkContext.defaultParallelism)
     key, text = docs.columns
@@ -185,7 +203,7 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     start, windows, gram, content = Hashed(data).segments(length)
                     found.append((gram, content, start, windows, np.full(len(start), doc, np.int64)))
             if found:
-                yield _packed(*map(np.concatenate, zip(*found)), buckets)
+                yield _packed([np.concatenate(c) for c in zip(*found)], buckets)
 
     def settled(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
         """gram, doc, start and windows of segments, whether all go, and whether their windows are open."""
@@ -205,7 +223,7 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def mixed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram, doc, start, windows, _, open_ = settled(batches)
-        yield pa.RecordBatch.from_arrays([pa.array(c[open_]) for c in (doc, start, windows, gram)], names=["doc", "start", "windows", "gram"])
+        yield pa.RecordBatch.from_arrays([pa.array(c[open_]) for c in (doc, start, windows, (gram >> 40) * PARTS + gram % PARTS)], names=["doc", "start", "windows", "bucket"])
 
     def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The texts of open segments."""
@@ -213,15 +231,20 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             rows = []
             for doc, value, parts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 if parts.is_valid:
-                    data = value.as_py().encode()
-                    rows += [(p["gram"] >> 40, doc, p["start"], data[p["start"] : p["start"] + p["windows"] + length - 1]) for p in parts.as_py()]
+                    data = zlib.decompress(value.as_py())
+                    rows += [(p["bucket"], doc, p["start"], data[p["start"] : p["start"] + p["windows"] + length - 1]) for p in parts.as_py()]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], names=["bucket", "doc", "start", "piece"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches, pa.schema([("bucket", pa.int64()), ("doc", pa.int64()), ("start", pa.int64()), ("piece", pa.binary())]))
-        if not table.num_rows:
-            return
+        buckets = table.column("bucket").to_numpy()
+        order = np.argsort(buckets, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1):
+            if len(rows):
+                yield from compare_part(table.take(rows))
+
+    def compare_part(table: pa.Table) -> Iterator[pa.RecordBatch]:
         doc, start, pieces = table.column("doc").to_numpy(), table.column("start").to_numpy(), table.column("piece").to_pylist()
         holders: dict[bytes, int] = {}
         for piece, holder in zip(pieces, doc.tolist()):
@@ -236,10 +259,10 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield _marks(doc[part][row], last - size + 1, size)
 
     runs = "doc bigint, start int, windows int"
-    segments = docs.mapInArrow(cut, SEGMENTS).repartition(buckets, "bucket")
-    parts = segments.mapInArrow(mixed, "doc bigint, start bigint, windows bigint, gram bigint").groupBy("doc").agg(F.collect_list(F.struct("start", "windows", "gram")).alias("parts"))
-    texts = docs.join(parts, F.col(key) == F.col("doc"), "left").select(key, text, "parts")  # joined as the result is, so that texts are exchanged once
-    pieces = texts.mapInArrow(around, "bucket bigint, doc bigint, start bigint, piece binary").repartition(buckets, "bucket")
+    segments = docs.mapInArrow(cut, SEGMENTS).repartitionById(buckets, "bucket")
+    parts = segments.mapInArrow(mixed, "doc bigint, start int, windows int, bucket bigint").groupBy("doc").agg(F.collect_list(F.struct("start", "windows", "bucket")).alias("parts"))
+    texts = packed.join(parts, F.col(key) == F.col("doc"), "left").select(key, text, "parts")  # joined as the result is, so that texts are exchanged once
+    pieces = texts.mapInArrow(around, "bucket bigint, doc bigint, start bigint, piece binary").repartitionById(buckets, F.col("bucket").cast("int"))
     return segments.mapInArrow(whole, runs).unionByName(pieces.mapInArrow(compare, runs))
 
 
@@ -253,26 +276,27 @@ def drop_repeats(docs: DataFrame, key: str, text: str, length: int = LENGTH) ->
     """
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept")
     doc, gone = free_name(docs, "_doc"), free_name(docs, "_gone")
-    marks = repeated_windows(docs.select(key, text), length).groupBy(F.col("doc").alias(doc)).agg(F.collect_list(F.struct("start", "windows")).alias(gone))
-    joined = docs.join(marks, F.col(key) == F.col(doc), "left").drop(doc)
+    packed = compressed(docs, text)
+    marks = repeated_windows(docs.select(key, text), packed.select(key, text), length).groupBy(F.col("doc").alias(doc)).agg(F.collect_list(F.col("start") * F.lit(length).cast("long") + F.col("windows") - 1).alias(gone))  # small to exchange
+    joined = packed.join(marks, F.col(key) == F.col(doc), "left").drop(doc)
     schema, at, n = widened(docs, "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"), docs.columns.index(text), len(docs.columns)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            out = []
-            for whole, parts in zip(batch.column(at), batch.column(n)):
-                data = (whole.as_py() or "").encode()
+            out, texts = [], [zlib.decompress(t.as_py()) if t.is_valid else None for t in batch.column(at)]
+            for whole, parts in zip(texts, batch.column(n)):
+                data = whole or b""
                 if not parts.is_valid:
                     out.append((len(data), 0, 0, data))
                     continue
-                start, windows = (parts.values.field(i).to_numpy() for i in range(2))
-                cover = np.bincount(start, minlength=len(data) + 1) - np.bincount(start + windows + length - 1, minlength=len(data) + 1)
+                start, more = np.divmod(parts.values.to_numpy(), length)
+                cover = np.bincount(start, minlength=len(data) + 1) - np.bincount(start + more + length, minlength=len(data) + 1)
                 covered = np.cumsum(cover)[: len(data)] > 0
                 kept = np.frombuffer(data, np.uint8)[~covered].tobytes()
                 out.append((len(data), int(covered.sum()), int((np.diff(covered.astype(np.int8), prepend=0) == 1).sum()), kept))
             if out:
                 more = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
-                yield pa.RecordBatch.from_arrays([*batch.columns[:n], *more], names=schema.names)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:at], pa.array(texts, pa.string()), *batch.columns[at + 1 : n], *more], names=schema.names)
 
     return joined.mapInArrow(cut, schema)
 

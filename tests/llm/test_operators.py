@@ -130,6 +130,15 @@ def test_repeats_of_a_passage_that_a_text_holds_often(spark):
     assert {r["doc_id"]: r["n_removed"] for r in got} == {0: 0, 1: 120, 2: 0, 3: 150}
 
 
+def test_short_common_phrases_bring_no_texts_together():
+    """Texts that share half a window at most have no gram in common, so their bytes need no comparison."""
+    rng = random.Random(3)
+    noise = lambda: bytes(rng.choices(range(97, 123), k=60))
+    phrases = [bytes(rng.choices(range(97, 123), k=25)) for _ in range(50)]
+    grams = [{g for p in phrases for g in repeats.Hashed(noise() + p + noise()).segments(50)[2].tolist()} for _ in range(2)]
+    assert not grams[0] & grams[1]
+
+
 def test_shared_lines_go_from_the_later_document(spark):
     rng = random.Random(8)
     a, b, c, d = (_text(rng, 15) for _ in range(4))
