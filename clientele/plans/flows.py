@@ -11,6 +11,16 @@ from clientele.sources.sinks import read_current, replace_table
 from clientele.sources.tables import Tables
 
 
+def _dealt(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` before it is grouped by them.
+
+    Where most groups have one row, grouping each file part first saves no exchange, and
+    holds nearly all rows of that part in memory: many, as Parquet files are dense.
+    """
+    spark = df.sparkSession
+    return df.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism), *keys)
+
+
 def flow_by_node_region(transactions: DataFrame, customer_nodes: DataFrame, regions: DataFrame) -> DataFrame:
     """Money in and out per calendar month and the region and node that held the account that day.
 
@@ -21,11 +31,11 @@ def flow_by_node_region(transactions: DataFrame, customer_nodes: DataFrame, regi
     """
     amount = lambda kind: F.coalesce(F.sum(F.when(F.col("txn_type") == kind, F.col("txn_amount"))), F.lit(0)).cast("long")
     kinds = {"deposits": "deposit", "purchases": "purchase", "withdrawals": "withdrawal"}
-    days = transactions.groupBy("customer_id", "txn_date").agg(*[amount(kind).alias(name) for name, kind in kinds.items()])
+    days = _dealt(transactions.select("customer_id", "txn_date", "txn_type", "txn_amount"), "customer_id", "txn_date").groupBy("customer_id", "txn_date").agg(*[amount(kind).alias(name) for name, kind in kinds.items()])
     held = customer_nodes.select(F.col("customer_id").alias("holder"), "start_date", "end_date", "region_id", "node_id")
     on_that_day = (F.col("holder") == F.col("customer_id")) & (F.col("start_date") <= F.col("txn_date")) & (F.col("end_date").isNull() | (F.col("end_date") >= F.col("txn_date")))
     place = F.max(F.when(F.col("holder").isNotNull(), F.struct("start_date", (-F.col("region_id")).alias("region"), (-F.col("node_id")).alias("node"))))
-    placed = days.join(held, on_that_day, "left").groupBy("customer_id", "txn_date", *kinds).agg(place.alias("place"))
+    placed = _dealt(days, "customer_id").join(held, on_that_day, "left").groupBy("customer_id", "txn_date", *kinds).agg(place.alias("place"))
     accounts = placed.groupBy(
         "customer_id", month_start(F.col("txn_date")).alias("month"), (-F.col("place.region")).alias("region_id"), (-F.col("place.node")).alias("node_id")
     ).agg(*[F.sum(name).alias(name) for name in kinds])
