@@ -63,7 +63,8 @@ def repeated_entries(transactions: DataFrame) -> DataFrame:
 
     ``balance_effect`` is what the copies after the first add to the account's balance.
     """
-    copies = transactions.groupBy("customer_id", "txn_date", "txn_type", "txn_amount").agg(
+    entry = ["customer_id", "txn_date", "txn_type", "txn_amount"]
+    copies = _dealt(transactions.select(*entry, "loaded_at"), *entry).groupBy(*entry).agg(
         F.count(F.lit(1)).alias("copies"), F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at")
     )
     return copies.where("copies > 1").withColumn("balance_effect", (F.col("copies") - 1) * signed_amount())

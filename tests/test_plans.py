@@ -8,7 +8,7 @@ import pytest
 
 from clientele.plans import billing, flows, ledger, loyalty, nodes
 from clientele.plans import subscriptions as subs
-from clientele.sources.tables import Tables
+from clientele.sources.schemas import schema_of
 
 BATCH = [
     loyalty.run_total_spend, loyalty.run_first_items, loyalty.run_favourite_items, loyalty.run_first_after_join,
@@ -97,11 +97,15 @@ def test_window_check_flags_a_window_over_raw_rows(spark, data_root):
 def _groups_after_dealing(plan: str) -> bool:
     """Whether the scans of the ledger are exchanged before rows are grouped in memory."""
     lines = plan.splitlines()
-    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "txn_type" in line)
+    scan = next(i for i, line in enumerate(lines) if "Scan" in line and "txn_type" in line)
     above = [line for line in lines[:scan] if "Exchange" in line or "Aggregate" in line]
     return "Exchange" in above[-1]
 
 
-def test_money_by_region_holds_no_file_part_in_memory(spark, data_root):
-    t = Tables(spark, os.path.join(data_root, "sf0.01"))
-    assert _groups_after_dealing(plan_of(flows.flow_by_node_region(t.customer_transactions, t.customer_nodes, t.regions)))
+def test_money_by_region_holds_no_file_part_in_memory(spark):
+    ledger_rows, allocations, regions = (spark.createDataFrame([], schema_of(name)) for name in ("customer_transactions", "customer_nodes", "regions"))
+    assert _groups_after_dealing(plan_of(flows.flow_by_node_region(ledger_rows, allocations, regions)))
+
+
+def test_repeated_entries_hold_no_file_part_in_memory(spark):
+    assert _groups_after_dealing(plan_of(flows.repeated_entries(spark.createDataFrame([], schema_of("customer_transactions")))))
